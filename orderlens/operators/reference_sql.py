@@ -301,3 +301,28 @@ BEST_PERFORMING_PRODUCT_SQL = (
     + ",\n       c.pct_early_shipments, c.pct_late_shipments\n"
     "FROM card c JOIN winner w ON w.product_id = c.product_id\n"
 )
+
+STAGE_CURRENT_ORDERS_SQL = f"""
+WITH {_CURRENT}
+SELECT order_id, customer_id, order_date, product_id, unit_price, quantity, amount, ingested_at
+FROM cur_orders
+"""
+
+STAGE_CURRENT_SHIPMENTS_SQL = f"""
+WITH {_CURRENT}
+SELECT shipment_id, order_id, shipment_date, delivery_date, ingested_at
+FROM cur_ships
+"""
+
+# The streaming queries end in the same state as these batch queries over the whole feed.
+STREAM_ORDER_UPSERTS_SQL = STAGE_CURRENT_ORDERS_SQL
+STREAM_SHIPMENT_UPSERTS_SQL = STAGE_CURRENT_SHIPMENTS_SQL
+STREAM_HOLIDAY_ORDERS_BY_MONTH_SQL = HOLIDAY_ORDERS_BY_MONTH_SQL
+STREAM_REVIEW_STAR_COUNTS_SQL = REVIEW_STAR_COUNTS_SQL
+
+STREAM_ORDER_ARRIVALS_BY_HOUR_SQL = """
+SELECT to_timestamp((epoch_us(ingested_at) // 3600000000) * 3600) AS window_start,
+       COUNT(*) AS rows, COUNT(DISTINCT order_id) AS distinct_orders
+FROM customer_orders
+GROUP BY 1
+"""
