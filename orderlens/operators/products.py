@@ -121,22 +121,27 @@ def best_product(reviews: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def most_ordered_day(orders: DataFrame, products: DataFrame | None, by: str = "max_quantity") -> DataFrame:
+def most_ordered_day(
+    orders: DataFrame, products: DataFrame | None, by: str = "max_quantity", keep_undated: bool = False
+) -> DataFrame:
     """Per product, the order day ranking first by ``by``; ties go to the earliest day.
 
     ``by`` is ``max_quantity`` (largest single order), ``total_quantity`` or
-    ``order_count``. ``orders`` is the current state; orders without a date, and products
-    missing from ``products`` (when given), are left out.
+    ``order_count``. ``orders`` is the current state; products missing from ``products``
+    (when given) are left out. Orders without a date are left out too, unless
+    ``keep_undated``: then they rank after every dated day, so a product whose orders are
+    all undated keeps a row with a null day.
     """
     make_agg, out_name = DAY_MEASURES[by]
-    per_day = (
-        orders.where(F.col("order_date").isNotNull())
-        .groupBy("product_id", "order_date")
-        .agg(make_agg().alias(out_name))
+    dated = F.col("order_date").isNotNull()
+    per_day = (orders if keep_undated else orders.where(dated)).groupBy("product_id", "order_date").agg(
+        make_agg().alias(out_name)
     )
     if products is not None:
         per_day = per_day.join(products.select("product_id"), "product_id", "left_semi")
-    w = Window.partitionBy("product_id").orderBy(F.col(out_name).desc(), F.col("order_date").asc())
+    w = Window.partitionBy("product_id").orderBy(
+        dated.desc(), F.col(out_name).desc(), F.col("order_date").asc()
+    )
     return (
         per_day.withColumn("_day_rank", F.row_number().over(w))
         .where("_day_rank = 1")
@@ -157,8 +162,10 @@ def product_scorecard(
     summary = with_star_shares(review_summary(reviews)).select(
         "product_id", "review_points_sum", "tt_review_points", *STAR_SHARE_COLUMNS
     )
-    ordered = orders.select("product_id").distinct().select("product_id", F.lit(True).alias("_ordered"))
-    day = most_ordered_day(orders, None)
+    # One ranking serves both "has a current order" (a row exists) and the peak day.
+    day = most_ordered_day(orders, None, keep_undated=True).select(
+        "product_id", "most_ordered_day", F.lit(True).alias("_ordered")
+    )
     late = late_share_by_product(shipments, orders, late_days)
     shares = late.join(early_share_by_product(late), "product_id").select(
         "product_id", "pct_late_shipments", "pct_early_shipments"
@@ -166,9 +173,8 @@ def product_scorecard(
     card = (
         products.select("product_id", "product_name")
         .join(summary, "product_id", "left")
-        .join(ordered, "product_id", "left")
+        .join(day, "product_id", "left")
         .where(F.col("tt_review_points").isNotNull() | F.col("_ordered").isNotNull())
-        .join(day.select("product_id", "most_ordered_day"), "product_id", "left")
         .join(shares, "product_id", "left")
     )
     card = flag_public_holiday(card, dates, "most_ordered_day")
@@ -208,31 +214,15 @@ def best_performing_product(
 ) -> DataFrame:
     """The one-row report on the best-reviewed product (no row when nothing is rated).
 
-    Every measure is computed for the winner chosen from the data. The winner row comes
-    from the same per-product review aggregation that supplies its review measures; it is
-    a single row, so it is broadcast to restrict the order and shipment work to it.
+    The report is the scorecard row of the product with the highest review sum, so every
+    measure is computed for the winner chosen from the data, and reviews are aggregated
+    once for both the ranking and the review measures. The per-product measures are small
+    pre-aggregated tables; the final pick is a global top-1.
     """
-    winner = (
-        _ranked_catalogue(with_star_shares(review_summary(reviews)), products)
-        .orderBy(*_by_review_sum())
-        .limit(1)
-        .select("product_id", "product_name", "tt_review_points", *STAR_SHARE_COLUMNS)
-    )
-    winner_id = F.broadcast(winner.select("product_id"))
-    winner_orders = orders.join(winner_id, "product_id", "left_semi")
-    day = most_ordered_day(winner_orders, None).select("product_id", "most_ordered_day")
-    late = late_share_by_product(shipments, winner_orders, late_days)
-    shares = late.join(early_share_by_product(late), "product_id").select(
-        "product_id", "pct_late_shipments", "pct_early_shipments"
-    )
-    report = (
-        F.broadcast(winner)
-        .join(day, "product_id", "left")
-        .join(shares, "product_id", "left")
-    )
-    report = flag_public_holiday(report, dates, "most_ordered_day")
+    card = product_scorecard(reviews, products, orders, shipments, dates, late_days)
+    winner = card.where(F.col("review_points_sum").isNotNull()).orderBy(*_by_review_sum()).limit(1)
     stamp = date_lit(ingestion_date) if ingestion_date is not None else F.current_date()
-    return report.select(
+    return winner.select(
         stamp.alias("ingestion_date"),
         "product_name",
         "most_ordered_day",
