@@ -43,19 +43,21 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n"))
 
 
-def extract_load(spark: SparkSession, root: str, base: str) -> DataFrame:
+def extract_load(spark: SparkSession, root: str, base: str, drops: DataFrame | None = None) -> DataFrame:
     """Land feeds and dimensions into a new run folder under ``base``; commit all or none.
 
+    ``drops`` are the raw lines of the dropped CSV objects: the ``csv_drops`` table under
+    ``root`` by default, or ``sources.files.read_csv_objects`` over a landing prefix.
     Returns one row per staging table with source, staged and rejected row counts and
     whether the run was committed (every rejected count zero). An uncommitted run stays
     invisible to readers, which keep using the previous committed staging.
     """
-    return extract_load_into(spark, root, new_run_dir(base, "load"))
+    return extract_load_into(spark, root, new_run_dir(base, "load"), drops)
 
 
-def extract_load_into(spark: SparkSession, root: str, run: str) -> DataFrame:
+def extract_load_into(spark: SparkSession, root: str, run: str, drops: DataFrame | None = None) -> DataFrame:
     """``extract_load`` into the given (new) run folder."""
-    drops = read_table(spark, root, "csv_drops")
+    drops = drops if drops is not None else read_table(spark, root, "csv_drops")
     quarantine = _write(csv_lines.quarantine_malformed_lines(drops), f"{run}/quarantine")
     data_lines = csv_lines.line_fate(drops).select("feed")
     rows = []
