@@ -108,3 +108,36 @@ def test_job_resumes_from_its_work_folder(spark, data_dir, tmp_path):
     again = feeds.run_stream_order_arrivals_by_hour(spark, root, work_dir=work).collect()
     assert sorted(first) == sorted(again)
     assert sum(r.rows for r in first) == read_table(spark, root, "customer_orders").count()
+
+
+def test_watermarked_daily_counts_match_a_replay(spark, data_dir, tmp_path):
+    import datetime as dt
+
+    from orderlens.streaming.watermark import DailyOrdersWithWatermark, run_daily_orders_with_watermark
+
+    orders = read_table(spark, f"{data_dir}/odd", "customer_orders")
+    # Land the feed in ingestion order, one landing day per file, so late rows exist.
+    by_day = orders.withColumn("_day", F.to_date("ingested_at"))
+    days = [r._day for r in by_day.select("_day").distinct().orderBy("_day").collect()]
+    groups = [days[i : i + 120] for i in range(0, len(days), 120)]
+    landing = str(tmp_path / "landing")
+    allowance = 7
+    seen = None
+    expected_on_time, expected_late = set(), 0
+    for i, group in enumerate(groups):
+        piece = by_day.where(F.col("_day").isin(group)).drop("_day")
+        rows = [r for r in piece.select("order_id", "order_date").collect() if r.order_date is not None]
+        mark = None if seen is None else seen - dt.timedelta(days=allowance)
+        expected_on_time |= {(r.order_date, r.order_id) for r in rows if mark is None or r.order_date >= mark}
+        expected_late += sum(1 for r in rows if mark is not None and r.order_date < mark)
+        seen = max([d for d in [seen] + [r.order_date for r in rows] if d is not None])
+        piece.coalesce(1).write.parquet(f"{landing}/piece={i:03d}")
+
+    sink = DailyOrdersWithWatermark(str(tmp_path / "out"), allowance)
+    stream = feed_stream(spark, landing, orders.schema, max_files_per_trigger=1)
+    run_daily_orders_with_watermark(stream.drop("piece"), sink, str(tmp_path / "cp"))
+    counts = sink.daily_counts(spark).collect()
+    assert sum(r.orders for r in counts) == len(expected_on_time)
+    assert sum(r.too_late_rows for r in counts) == expected_late
+    assert expected_late > 0
+    assert sink.watermark(spark) == seen - dt.timedelta(days=allowance)
