@@ -43,9 +43,8 @@ def _order(oid, cust, day, prod, qty, landed="2022-12-01", hour=0):
     return (oid, cust, D(day), prod, 10, qty, 10 * qty, ts(landed, hour))
 
 
-@pytest.fixture(scope="module")
-def root(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("hand-checked"))
+def hand_tables() -> dict:
+    """The hand-checkable tables as {name: (schema, rows)}."""
     orders = [
         _order(1, 1, "2021-09-30", 2, 1),
         _order(2, 1, "2021-10-01", 2, 1),
@@ -76,7 +75,8 @@ def root(spark, tmp_path_factory):
         (10, 5, None, None, ts("2022-12-01")),
         (11, 8, D("2022-07-24"), D("2022-07-25"), ts("2022-12-01")),
     ]
-    reviews = [(r, p, ts("2022-12-01")) for r, p in [(5, 1), (5, 1), (1, 1), (4, 2), (4, 2), (3, 2), (2, 3), (2, 3), (2, 3), (2, 3), (5, 4)]]
+    ratings = [(5, 1), (5, 1), (1, 1), (4, 2), (4, 2), (3, 2), (2, 3), (2, 3), (2, 3), (2, 3), (5, 4)]
+    reviews = [(r, p, ts("2022-12-01")) for r, p in ratings]
     dates = [
         _day("2021-09-30", 4, False),
         _day("2021-10-01", 5, False),
@@ -89,29 +89,30 @@ def root(spark, tmp_path_factory):
         _day("2022-11-11", 5, False),
     ]
     products = [(1, "anvil"), (2, "bolt"), (3, "bolt"), (4, "gear")]
-    return write_tables(
-        spark,
-        folder,
-        {
-            "customer_orders": (ORDERS_SCHEMA, orders),
-            "shipment_deliveries": (SHIPMENTS_SCHEMA, ships),
-            "product_reviews": (REVIEWS_SCHEMA, reviews),
-            "dim_dates": (DATES_SCHEMA, dates),
-            "dim_products": (
-                "product_id bigint, product_name string, category string, list_price int, launch_date date",
-                [(i, n, "tools", 10, D("2020-01-01")) for i, n in products],
-            ),
-            "dim_customers": (
-                "customer_id bigint, first_name string, last_name string, email string, postal_code string, signup_date date",
-                [(1, "Ann", "Lee", "a@example.test", "10001", D("2020-01-01")), (2, "Bo", "Ng", None, "10002", D("2020-01-01"))],
-            ),
-            "dim_addresses": (
-                "postal_code string, address_line string, city string, state string, country string",
-                [("10001", "1 Main St", "Town", "ST", "XX"), ("10002", "2 Main St", "Town", "ST", "XX")],
-            ),
-            "csv_drops": ("object_key string, line_number bigint, line string", []),
-        },
-    )
+    return {
+        "customer_orders": (ORDERS_SCHEMA, orders),
+        "shipment_deliveries": (SHIPMENTS_SCHEMA, ships),
+        "product_reviews": (REVIEWS_SCHEMA, reviews),
+        "dim_dates": (DATES_SCHEMA, dates),
+        "dim_products": (
+            "product_id bigint, product_name string, category string, list_price int, launch_date date",
+            [(i, n, "tools", 10, D("2020-01-01")) for i, n in products],
+        ),
+        "dim_customers": (
+            "customer_id bigint, first_name string, last_name string, email string, postal_code string, signup_date date",
+            [(1, "Ann", "Lee", "a@example.test", "10001", D("2020-01-01")), (2, "Bo", "Ng", None, "10002", D("2020-01-01"))],
+        ),
+        "dim_addresses": (
+            "postal_code string, address_line string, city string, state string, country string",
+            [("10001", "1 Main St", "Town", "ST", "XX"), ("10002", "2 Main St", "Town", "ST", "XX")],
+        ),
+        "csv_drops": ("object_key string, line_number bigint, line string", []),
+    }
+
+
+@pytest.fixture(scope="module")
+def root(spark, tmp_path_factory):
+    return write_tables(spark, str(tmp_path_factory.mktemp("hand-checked")), hand_tables())
 
 
 PARAMS = ReportParams(ingestion_date=dt.date(2022, 11, 12))
@@ -203,3 +204,88 @@ def test_clean_inputs_publish(spark, root, tmp_path):
         "best_performing_product": (1, True),
     }
     assert any(p.name == "published" for p in (tmp_path / "runs").iterdir())
+
+
+# Failure and edge cases: each changes one thing in the hand-checkable tables.
+
+
+def _variant(spark, tmp_path, **changes):
+    tables = hand_tables()
+    for name, change in changes.items():
+        schema, rows = tables[name]
+        tables[name] = (schema, change(list(rows)))
+    return write_tables(spark, str(tmp_path / "tables"), tables)
+
+
+def _gate(spark, root) -> dict:
+    from orderlens.plans import checks
+
+    return {(r.rule, r.table_name, r.column_name): r.violations for r in checks.run_validation_gate(spark, root).collect()}
+
+
+def _published(spark, root, tmp_path) -> bool:
+    return all(r.published for r in runs.daily_report(spark, root, str(tmp_path / "runs"), PARAMS).collect())
+
+
+def test_repeated_dimension_key_blocks_publishing(spark, tmp_path):
+    root = _variant(spark, tmp_path, dim_products=lambda rows: rows + [rows[0][:1] + ("anvil v2",) + rows[0][2:]])
+    assert _gate(spark, root)[("primary_key", "dim_products", None)] == 1
+    assert not _published(spark, root, tmp_path)
+
+
+def test_review_for_unknown_product_blocks_publishing(spark, tmp_path):
+    root = _variant(spark, tmp_path, product_reviews=lambda rows: rows + [(4, 99, ts("2022-12-01"))])
+    assert _gate(spark, root)[("foreign_key", "product_reviews", "product_id")] == 1
+    assert not _published(spark, root, tmp_path)
+
+
+def test_malformed_line_is_quarantined_and_blocks_publishing(spark, tmp_path):
+    key = "landing/dt=2022-12-01/orders-000-0000.csv"
+    # Made-up dropped lines: a header, one good line and one with 32-bit overflow.
+    lines = [(key, 1, "a,b,c,d,e,f,g"), (key, 2, "1,1,2022-12-01,1,10,1,10"), (key, 3, "2,1,2022-12-01,1,10,3000000000,10")]
+    root = _variant(spark, tmp_path, csv_drops=lambda rows: rows + lines)
+    assert _gate(spark, root)[("malformed", "orders", None)] == 1
+    assert not _published(spark, root, tmp_path)
+
+
+def test_out_of_range_rating_loads_and_shares_need_not_total_100(spark, tmp_path):
+    root = _variant(spark, tmp_path, product_reviews=lambda rows: rows + [(6, 1, ts("2022-12-01"))])
+    row = reports.run_best_performing_product(spark, root, PARAMS).first()
+    shares = [row.pct_one_star_review, row.pct_two_star_review, row.pct_three_star_review,
+              row.pct_four_star_review, row.pct_five_star_review]
+    assert shares == [25.0, 0.0, 0.0, 0.0, 50.0]
+    assert row.tt_review_points == 4
+
+
+def test_no_orders_and_no_shipments_give_rows_of_zeros(spark, tmp_path):
+    root = _variant(spark, tmp_path, customer_orders=lambda rows: [], shipment_deliveries=lambda rows: [])
+    holiday = reports.run_agg_public_holiday(spark, root, PARAMS).collect()
+    assert len(holiday) == 1 and all(v == 0 for k, v in holiday[0].asDict().items() if k != "ingestion_date")
+    ship = reports.run_agg_shipments(spark, root, PARAMS).collect()
+    assert [(r.tt_late_shipments, r.tt_undelivered_items) for r in ship] == [(0, 0)]
+
+
+def test_no_reviews_means_no_report_row_and_no_publishing(spark, tmp_path):
+    root = _variant(spark, tmp_path, product_reviews=lambda rows: [])
+    assert reports.run_best_performing_product(spark, root, PARAMS).count() == 0
+    assert not _published(spark, root, tmp_path)
+
+
+def test_winner_without_shipped_rows_has_null_shares_and_is_not_published(spark, tmp_path):
+    root = _variant(spark, tmp_path, shipment_deliveries=lambda rows: [r for r in rows if r[1] not in (5, 6, 7, 8)])
+    row = reports.run_best_performing_product(spark, root, PARAMS).first()
+    assert row.pct_late_shipments is None and row.pct_early_shipments is None
+    assert not _published(spark, root, tmp_path)
+
+
+def test_day_missing_from_calendar_is_not_a_holiday(spark, tmp_path):
+    root = _variant(spark, tmp_path, dim_dates=lambda rows: [r for r in rows if r[0] != D("2022-01-03")])
+    assert reports.run_best_performing_product(spark, root, PARAMS).first().is_public_holiday is False
+    assert reports.run_agg_public_holiday(spark, root, PARAMS).first().tt_order_hol_jan == 0
+
+
+def test_shares_round_half_up_exactly(spark):
+    from orderlens.functions.exprs import pct_half_up
+
+    df = spark.createDataFrame([(201, 20000), (1, 8), (2, 3), (1, 200000), (0, 5), (3, 0)], "n bigint, d bigint")
+    assert [r[0] for r in df.select(pct_half_up("n", "d")).collect()] == [1.01, 12.5, 66.67, 0.0, 0.0, None]
