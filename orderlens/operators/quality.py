@@ -63,13 +63,19 @@ def dimension_key_violations(dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def key_health(dim: DataFrame, table_name: str, key: str) -> DataFrame:
-    """One row of key health: rows, distinct keys, duplicated keys and null keys."""
+    """One row of key health: rows, distinct keys, duplicated keys and null keys.
+
+    ``rejected_rows`` counts the rows whose key is null or shared with another row.
+    """
     per_key = dim.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count("_key").alias("distinct_keys"),
         F.count_if(F.col("_key").isNotNull() & (F.col("_n") > 1)).alias("duplicate_keys"),
         F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_keys"),
+        F.coalesce(F.sum(F.when(F.col("_key").isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0))
+        .cast("bigint")
+        .alias("rejected_rows"),
     ).select(
         F.lit(table_name).alias("table_name"),
         "rows",
@@ -77,6 +83,7 @@ def key_health(dim: DataFrame, table_name: str, key: str) -> DataFrame:
         "duplicate_keys",
         "null_keys",
         ((F.col("duplicate_keys") == 0) & (F.col("null_keys") == 0)).alias("key_ok"),
+        "rejected_rows",
     )
 
 

@@ -58,37 +58,22 @@ def extract_load(spark: SparkSession, root: str, base: str, drops: DataFrame | N
 def extract_load_into(spark: SparkSession, root: str, run: str, drops: DataFrame | None = None) -> DataFrame:
     """``extract_load`` into the given (new) run folder."""
     drops = drops if drops is not None else read_table(spark, root, "csv_drops")
-    quarantine = _write(csv_lines.quarantine_malformed_lines(drops), f"{run}/quarantine")
-    data_lines = csv_lines.line_fate(drops).select("feed")
-    rows = []
+    # Each line is parsed once; staging, quarantine and the counts are projections of it.
+    classified = _write(csv_lines.classify_lines(drops), f"{run}/_lines")
+    _write(csv_lines.rejected_lines(classified), f"{run}/quarantine")
     for feed, table in FEED_TABLES.items():
-        staged = _write(csv_lines.load_feed(drops, feed), f"{run}/staging/{table}")
-        tagged = (
-            data_lines.where(F.col("feed") == feed).select(F.lit("source").alias("_of"))
-            .unionByName(staged.select(F.lit("staged").alias("_of")))
-            .unionByName(quarantine.where(F.col("feed") == feed).select(F.lit("rejected").alias("_of")))
-        )
-        rows.append(
-            tagged.agg(
-                *[F.count_if(F.col("_of") == k).alias(f"{k}_rows") for k in ("source", "staged", "rejected")]
-            ).select(F.lit(table).alias("table_name"), "source_rows", "staged_rows", "rejected_rows")
-        )
-    snapshot_dimensions(spark, root, f"{run}/staging")
-    for name, key in DIMENSION_KEYS.items():
-        copy = spark.read.parquet(f"{run}/staging/{name}")
-        per_key = copy.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        bad = F.col(key).isNull() | (F.col("_n") > 1)
-        rows.append(
-            per_key.agg(
-                F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("source_rows"),
-                F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).cast("bigint").alias("rejected_rows"),
-            ).select(
-                F.lit(name).alias("table_name"),
-                "source_rows",
-                F.col("source_rows").alias("staged_rows"),
-                "rejected_rows",
-            )
-        )
+        _write(csv_lines.accepted_rows(classified, feed), f"{run}/staging/{table}")
+    feeds = csv_lines.feed_line_counts(classified).select(
+        F.col("feed").alias("table_name"), "source_rows", "staged_rows", "rejected_rows"
+    )
+    health = snapshot_dimensions(spark, root, f"{run}/staging")
+    dims = health.select(
+        "table_name",
+        F.col("rows").alias("source_rows"),
+        F.col("rows").alias("staged_rows"),
+        "rejected_rows",
+    )
+    rows = [feeds, dims]
     counts = _write(reduce(DataFrame.unionByName, rows), f"{run}/_load_counts")
     committed = counts.agg(F.max("rejected_rows")).first()[0] == 0
     summary = _write(counts.withColumn("committed", F.lit(committed)), f"{run}/load_summary")

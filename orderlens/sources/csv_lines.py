@@ -187,6 +187,65 @@ def line_fate(drops: DataFrame) -> DataFrame:
     )
 
 
+def typed_name(feed: str, column: str) -> str:
+    return f"{feed}__{column}"
+
+
+def classify_lines(drops: DataFrame) -> DataFrame:
+    """Every data line once, with its feed, whether it is accepted and the typed values of
+    its feed's columns (named ``<feed>__<column>``, null for other feeds).
+
+    Landing a whole drop parses each line only here; staging and quarantine are then
+    projections of this one table.
+    """
+    accepted = F.lit(False)
+    values = []
+    for feed, types in FEED_TYPES.items():
+        typed, ok = _feed_rule(feed)
+        is_feed = F.col("feed") == feed
+        accepted = F.when(is_feed, ok).otherwise(accepted)
+        values += [F.when(is_feed, value).alias(typed_name(feed, name)) for (value, _), name in zip(typed, types)]
+    return with_fields(_data_lines(drops)).select(
+        "object_key",
+        "line_number",
+        "feed",
+        "line",
+        F.coalesce(accepted, F.lit(False)).alias("accepted"),
+        *values,
+    )
+
+
+def accepted_rows(classified: DataFrame, feed: str) -> DataFrame:
+    """The typed rows of one feed from ``classify_lines`` output."""
+    return classified.where((F.col("feed") == feed) & F.col("accepted")).select(
+        "object_key",
+        "line_number",
+        *[F.col(typed_name(feed, name)).alias(name) for name in FEED_TYPES[feed]],
+    )
+
+
+def rejected_lines(classified: DataFrame) -> DataFrame:
+    """The quarantined lines from ``classify_lines`` output."""
+    return classified.where(~F.col("accepted")).select("object_key", "line_number", "feed", "line")
+
+
+def feed_line_counts(classified: DataFrame) -> DataFrame:
+    """Per feed: data lines, accepted lines and rejected lines, zeros included."""
+    feeds = list(FEED_TYPES)
+    sums = []
+    for feed in feeds:
+        mine = F.col("feed") == feed
+        sums += [
+            F.count_if(mine).alias(f"{feed}__source"),
+            F.count_if(mine & F.col("accepted")).alias(f"{feed}__staged"),
+            F.count_if(mine & ~F.col("accepted")).alias(f"{feed}__rejected"),
+        ]
+    stack = ", ".join(f"'{f}', `{f}__source`, `{f}__staged`, `{f}__rejected`" for f in feeds)
+    return classified.agg(*sums).selectExpr(
+        f"stack({len(feeds)}, {stack}) AS (feed, source_rows, staged_rows, rejected_rows)"
+    )
+
+
 def quarantine_malformed_lines(drops: DataFrame) -> DataFrame:
     """Every data line that no feed load accepts, kept unchanged for inspection."""
     return line_fate(drops).where(~F.col("accepted")).drop("accepted")
