@@ -39,15 +39,21 @@ def read_report_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFram
 
 
 def export_summary(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """(report_name, header, data_rows) of an exported report, read from the written file."""
+    """(report_name, header, data_rows) of an exported report, read from the written file.
+
+    The header comes from the file's text and the row count from parsing it as CSV; the
+    two one-row results are combined by a union and an aggregate.
+    """
     header = spark.read.text(f"{path}/*.csv", wholetext=True).select(
-        F.lit(name).alias("report_name"), F.substring_index("value", "\n", 1).alias("header")
+        F.substring_index("value", "\n", 1).alias("header"), F.lit(None).cast("bigint").alias("data_rows")
     )
     rows = (
         spark.read.options(**CSV_OPTIONS)
         .option("multiLine", "true")
         .csv(path)
         .agg(F.count(F.lit(1)).alias("data_rows"))
-        .select(F.lit(name).alias("report_name"), "data_rows")
+        .select(F.lit(None).cast("string").alias("header"), "data_rows")
     )
-    return header.join(rows, "report_name")
+    return header.unionByName(rows).agg(
+        F.max("header").alias("header"), F.coalesce(F.max("data_rows"), F.lit(0)).alias("data_rows")
+    ).select(F.lit(name).alias("report_name"), "header", "data_rows")

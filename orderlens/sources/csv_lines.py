@@ -147,9 +147,12 @@ def parse_feed(lines: DataFrame, feed: str) -> DataFrame:
 
 
 def _data_lines(drops: DataFrame) -> DataFrame:
+    # Copies of a line are identical whole rows, so a whole-row distinct removes them
+    # with a hash aggregate (keeping "the first" line text would need a sort-based one).
     return (
         drops.where(F.col("line_number") > 1)
-        .dropDuplicates(["object_key", "line_number"])
+        .select("object_key", "line_number", "line")
+        .distinct()
         .withColumn("feed", feed_of(F.col("object_key")))
     )
 
