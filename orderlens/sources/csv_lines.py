@@ -68,26 +68,29 @@ def object_manifest(drops: DataFrame) -> DataFrame:
     """One row per dropped object: feed, drop date, line counts, size in bytes and header.
 
     ``lines`` counts the object's rows, ``data_lines`` those after the header, and
-    ``bytes`` the UTF-8 length of every line plus its newline.
+    ``bytes`` the UTF-8 length of every line plus its newline. Counts are a hash
+    aggregate over all lines; the header text is taken from the line-1 rows alone (one
+    per object, copies aside), so no string aggregate runs over every line.
     """
     key = F.col("object_key")
-    return (
-        drops.groupBy("object_key")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("line_number") > 1).alias("data_lines"),
-            F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes"),
-            F.max(F.when(F.col("line_number") == 1, F.col("line"))).alias("header"),
-        )
-        .select(
-            "object_key",
-            feed_of(key).alias("feed"),
-            drop_date_of(key).alias("drop_date"),
-            "lines",
-            "data_lines",
-            "bytes",
-            "header",
-        )
+    counts = drops.groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("line_number") > 1).alias("data_lines"),
+        F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes"),
+    )
+    headers = (
+        drops.where(F.col("line_number") == 1)
+        .select("object_key", F.col("line").alias("header"))
+        .dropDuplicates(["object_key"])
+    )
+    return counts.join(headers, "object_key", "left").select(
+        "object_key",
+        feed_of(key).alias("feed"),
+        drop_date_of(key).alias("drop_date"),
+        "lines",
+        "data_lines",
+        "bytes",
+        "header",
     )
 
 
