@@ -8,8 +8,6 @@ from orderlens.contracts import DIMENSION_KEYS
 from orderlens.operators import quality
 from orderlens.operators.current import current_orders, current_shipments, order_correction_log
 from orderlens.params import ReportParams
-from orderlens.plans.staging import write_staged
-from orderlens.session import new_work_dir
 from orderlens.sources import csv_lines
 from orderlens.sources.tables import Tables, read_table
 
@@ -72,14 +70,12 @@ def run_order_correction_log(spark: SparkSession, root: str, params: ReportParam
 def run_validation_gate(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Every load and key rule with its violation count and whether it passed.
 
-    Several rules read the current orders and shipments; each feed is merged once and
-    written to a fresh folder under the shared checkpoint folder, and the rules read that
-    table, instead of repeating the merge once per rule.
+    Each rule reads only the columns it checks; the daily run feeds the same rules from
+    its staged tables instead, where every feed is merged once.
     """
     t = Tables(spark, root)
-    work = new_work_dir(spark, "validation")
-    orders = write_staged(current_orders(t.orders), f"{work}/customer_orders")
-    shipments = write_staged(current_shipments(t.shipments), f"{work}/shipment_deliveries")
+    orders = current_orders(t.orders)
+    shipments = current_shipments(t.shipments)
     return quality.validation_gate(
         quality.required_column_nulls(orders, t.reviews, shipments),
         quality.dimension_key_violations(_dims(spark, root)),
