@@ -26,12 +26,13 @@ from orderlens.operators.current import current_orders, current_shipments
 from orderlens.params import DEFAULT_PARAMS, ReportParams
 from orderlens.plans.snapshots import snapshot_dimensions
 from orderlens.session import new_work_dir
-from orderlens.sinks.commit import COMMITTED, new_run_dir, write_marker
-from orderlens.sinks.csv_export import export_summary, write_report_csv
+from orderlens.sinks.commit import COMMITTED, latest_marked_run, new_run_dir, write_marker
+from orderlens.sinks.csv_export import CSV_OPTIONS, export_summary, write_report_csv
 from orderlens.sources import csv_lines
 from orderlens.sources.tables import read_table
 
 FEED_TABLES = {"orders": "orders", "reviews": "reviews", "shipment_deliveries": "shipment_deliveries"}
+REPORT_NAMES = ("agg_public_holiday", "agg_shipments", "best_performing_product")
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -185,7 +186,9 @@ def daily_report(spark: SparkSession, root: str, base: str, params: ReportParams
 
     export_reports(spark, reports, f"{run}/export")
     if publish:
-        export_reports(spark, reports, f"{base.rstrip('/')}/published/{run.rsplit('/', 1)[-1]}")
+        published = f"{published_base(base)}/{run.rsplit('/', 1)[-1]}"
+        export_reports(spark, reports, published)
+        write_marker(spark, published)
 
     stamp = F.lit(p.ingestion_date) if p.ingestion_date is not None else F.current_date()
     summary = reduce(
@@ -205,6 +208,24 @@ def daily_report(spark: SparkSession, root: str, base: str, params: ReportParams
     return result
 
 
+def published_base(base: str) -> str:
+    return f"{base.rstrip('/')}/published"
+
+
+def latest_published_reports(spark: SparkSession, base: str) -> dict[str, DataFrame] | None:
+    """The reports of the newest run under ``base`` that published, read from their CSV
+    exports; None when no run has published. Unfinished publications are ignored."""
+    run = latest_marked_run(spark, published_base(base), "daily")
+    if run is None:
+        return None
+    return {
+        name: spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "true").csv(
+            f"{run}/{name}"
+        )
+        for name in REPORT_NAMES
+    }
+
+
 def run_daily_report_run(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """The project's whole daily run over the tables of ``root``, in a fresh folder."""
     return daily_report(spark, root, new_work_dir(spark, "daily-run"), params)

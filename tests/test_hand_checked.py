@@ -203,7 +203,9 @@ def test_clean_inputs_publish(spark, root, tmp_path):
         "agg_shipments": (1, True),
         "best_performing_product": (1, True),
     }
-    assert any(p.name == "published" for p in (tmp_path / "runs").iterdir())
+    published = runs.latest_published_reports(spark, str(tmp_path / "runs"))
+    assert published["best_performing_product"].first().product_name == "anvil"
+    assert published["agg_shipments"].first().tt_undelivered_items == 2
 
 
 # Failure and edge cases: each changes one thing in the hand-checkable tables.

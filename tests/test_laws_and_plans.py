@@ -108,3 +108,4 @@ def test_dirty_inputs_do_not_commit_or_publish(spark, data_dir, tmp_path):
     daily = runs.daily_report(spark, root, str(tmp_path / "runs")).collect()
     assert not any(r.published for r in daily)
     assert not (tmp_path / "runs" / "published").exists()
+    assert runs.latest_published_reports(spark, str(tmp_path / "runs")) is None
