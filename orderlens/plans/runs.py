@@ -15,6 +15,7 @@ step it was running.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,15 +142,50 @@ def _null_cells(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_rows"))
 
 
-def daily_report(spark: SparkSession, root: str, base: str, params: ReportParams | None = None) -> DataFrame:
-    """The whole run into a new folder under ``base``; returns one row per report."""
+def _write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` at ``path`` as a catalog table bucketed and sorted by ``key``.
+
+    Rows are first hash-partitioned on ``key`` into the bucket count, so each bucket is
+    written as one file rather than one file per upstream task.
+    """
+    (
+        df.repartition(buckets, key)
+        .write.mode("overwrite")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", path)
+        .saveAsTable(table)
+    )
+    return df.sparkSession.table(table)
+
+
+def daily_report(
+    spark: SparkSession,
+    root: str,
+    base: str,
+    params: ReportParams | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """The whole run into a new folder under ``base``; returns one row per report.
+
+    ``buckets`` is the bucket count of the staged fact tables (the session's shuffle
+    partition count by default).
+    """
     p = params or DEFAULT_PARAMS
     run = new_run_dir(base, "daily")
     extract_load_into(spark, root, f"{run}/load")
 
-    staged_orders = _write(current_orders(read_table(spark, root, "customer_orders")), f"{run}/staging/customer_orders")
-    staged_ships = _write(
-        current_shipments(read_table(spark, root, "shipment_deliveries")), f"{run}/staging/shipment_deliveries"
+    # Both current fact tables are bucketed by order_id: every later shipment-to-order
+    # join of the run reads matching buckets side by side instead of shuffling both sides.
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table_prefix = "orderlens_" + re.sub(r"[^0-9A-Za-z]", "_", run.rsplit("/", 1)[-1])
+    staged_orders = _write_bucketed(
+        current_orders(read_table(spark, root, "customer_orders")),
+        f"{run}/staging/customer_orders", f"{table_prefix}_customer_orders", "order_id", buckets,
+    )
+    staged_ships = _write_bucketed(
+        current_shipments(read_table(spark, root, "shipment_deliveries")),
+        f"{run}/staging/shipment_deliveries", f"{table_prefix}_shipment_deliveries", "order_id", buckets,
     )
     staged_reviews = _write(read_table(spark, root, "product_reviews"), f"{run}/staging/product_reviews")
     dims = {name: spark.read.parquet(f"{run}/load/staging/{name}") for name in DIMENSION_KEYS}
