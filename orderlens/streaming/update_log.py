@@ -10,11 +10,16 @@ key's current value.
 
 Restarting a query from its checkpoint resumes from the last committed offsets and state;
 together with the idempotent sink this neither loses nor double-applies a row.
+
+A long-running log is compacted by writing the current value of every key as of an epoch
+``E`` beside the log (``<log>__compacted/upto=E``); readers start from the newest
+committed compaction and apply only the epochs after it. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -44,9 +49,41 @@ class UpdateLog:
             empty = T.StructType(list(schema.fields) + [T.StructField(EPOCH, T.IntegerType())])
             return spark.createDataFrame([], empty)
 
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.path}__compacted"
+
+    def latest_compaction(self, spark: SparkSession) -> int | None:
+        """The epoch of the newest committed compaction, if any."""
+        fs, folder = _fs(spark, self.compacted_path)
+        if not fs.exists(folder):
+            return None
+        done = [
+            int(st.getPath().getName().split("=", 1)[1])
+            for st in fs.listStatus(folder)
+            if st.isDirectory()
+            and st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm_path(spark, f"{st.getPath().toString()}/_SUCCESS"))
+        ]
+        return max(done) if done else None
+
     def current(self, spark: SparkSession, key: str | list[str], schema: T.StructType | None = None) -> DataFrame:
         """The latest value of every key."""
-        return latest_per_key(self.changes(spark, schema), key, order_col=EPOCH).drop(EPOCH)
+        changes = self.changes(spark, schema)
+        upto = self.latest_compaction(spark)
+        if upto is not None:
+            base = spark.read.parquet(f"{self.compacted_path}/upto={upto}")
+            changes = base.unionByName(changes.where(changes[EPOCH] > upto))
+        return latest_per_key(changes, key, order_col=EPOCH).drop(EPOCH)
+
+    def compact(self, spark: SparkSession, key: str | list[str]) -> int | None:
+        """Write the current value of every key as of the newest epoch; returns that epoch."""
+        upto = self.changes(spark).agg(F.max(EPOCH)).first()[0]
+        if upto is None or upto == self.latest_compaction(spark):
+            return upto
+        current = self.current(spark, key).withColumn(EPOCH, F.lit(upto).cast("int"))
+        current.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto}")
+        return upto
 
 
 def feed_stream(
@@ -93,8 +130,15 @@ def run_until_caught_up(aggregated: DataFrame, log: UpdateLog, checkpoint: str)
         raise query.exception()
 
 
+def jvm_path(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    hadoop_path = jvm_path(spark, path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _fs(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()

@@ -109,3 +109,30 @@ def test_dirty_inputs_do_not_commit_or_publish(spark, data_dir, tmp_path):
     assert not any(r.published for r in daily)
     assert not (tmp_path / "runs" / "published").exists()
     assert runs.latest_published_reports(spark, str(tmp_path / "runs")) is None
+
+
+def test_bucketed_staging_removes_join_shuffles(spark, data_dir, tmp_path):
+    from orderlens.operators.shipments import agg_shipments, late_shipments
+
+    root = f"{data_dir}/odd"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        tag = tmp_path.name.replace("-", "_")
+        orders = runs._write_bucketed(
+            current_orders(read_table(spark, root, "customer_orders")),
+            str(tmp_path / "orders"), f"t_{tag}_orders", "order_id", 8,
+        )
+        ships = runs._write_bucketed(
+            current_shipments(read_table(spark, root, "shipment_deliveries")),
+            str(tmp_path / "ships"), f"t_{tag}_ships", "order_id", 8,
+        )
+        late = late_shipments(ships, orders)
+        late.collect()
+        assert "SortMergeJoin" in _plan(late) and "Exchange" not in _plan(late)
+        report = agg_shipments(ships, orders, 6, dt.date(2022, 9, 5), 15)
+        report.collect()
+        assert _plan(report).count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

@@ -141,3 +141,18 @@ def test_watermarked_daily_counts_match_a_replay(spark, data_dir, tmp_path):
     assert sum(r.too_late_rows for r in counts) == expected_late
     assert expected_late > 0
     assert sink.watermark(spark) == seen - dt.timedelta(days=allowance)
+
+
+def test_compacted_log_reads_the_same_current_state(spark, data_dir, tmp_path):
+    orders = read_table(spark, f"{data_dir}/odd", "customer_orders")
+    pieces = _land_in_pieces(orders, str(tmp_path / "pieces"), 4)
+    log = UpdateLog(str(tmp_path / "log"))
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "cp")
+    _stream_pieces(spark, pieces[:2], orders.schema, landing, lambda s: feeds.stream_latest_rows(s, "order_id"), log, checkpoint)
+    first = log.compact(spark, "order_id")
+    assert log.latest_compaction(spark) == first
+    _stream_pieces(spark, pieces[2:], orders.schema, landing, lambda s: feeds.stream_latest_rows(s, "order_id"), log, checkpoint)
+    assert_same_rows(log.current(spark, "order_id"), current_orders(orders).collect())
+    log.compact(spark, "order_id")
+    assert log.latest_compaction(spark) > first
+    assert_same_rows(log.current(spark, "order_id"), current_orders(orders).collect())
