@@ -136,3 +136,19 @@ def test_bucketed_staging_removes_join_shuffles(spark, data_dir, tmp_path):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_rerun_gives_the_same_output(spark, data_dir, tmp_path):
+    root = f"{data_dir}/odd"
+    first = runs.extract_load(spark, root, str(tmp_path / "a")).collect()
+    again = runs.extract_load(spark, root, str(tmp_path / "a")).collect()
+    assert sorted(first) == sorted(again)
+    params = ReportParams(ingestion_date=dt.date(2022, 11, 12))
+    one = runs.run_export_report_csv(spark, root, params, target=str(tmp_path / "x")).collect()
+    two = runs.run_export_report_csv(spark, root, params, target=str(tmp_path / "y")).collect()
+    assert sorted(one) == sorted(two)
+    for name in ("agg_public_holiday", "agg_shipments", "best_performing_product"):
+        assert (tmp_path / "x" / name).is_dir()
+        text_x = next((tmp_path / "x" / name).glob("*.csv")).read_text()
+        text_y = next((tmp_path / "y" / name).glob("*.csv")).read_text()
+        assert text_x == text_y
