@@ -93,6 +93,7 @@ class DailyOrdersWithWatermark:
 
 
 def run_daily_orders_with_watermark(stream: DataFrame, sink: DailyOrdersWithWatermark, checkpoint: str) -> None:
+    """Process everything available on ``stream`` into ``sink``; resumes from ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(sink.write_batch)
         .option("checkpointLocation", checkpoint)
