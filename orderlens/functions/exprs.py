@@ -18,14 +18,14 @@ INT_MAX = 2_147_483_647
 def pct_half_up(part: str, whole: str) -> Column:
     """100 * part / whole rounded to two decimals, halves away from zero, as a double.
 
-    Computed in integer arithmetic, so it is exact for any count: the number of
-    hundredths of a percent is floor((20000 * part + whole) / (2 * whole)) for
-    non-negative counts. Null when ``whole`` is 0 or null.
+    Computed in integer arithmetic, so it is exact for any non-negative 64-bit counts: the
+    number of hundredths of a percent is floor((20000 * part + whole) / (2 * whole)),
+    evaluated in 38-digit decimals so the product cannot overflow. Null when ``whole`` is
+    0 or null.
     """
-    return F.expr(
-        f"CASE WHEN {whole} > 0 THEN "
-        f"CAST(((CAST({part} AS BIGINT) * 20000 + {whole}) div ({whole} * 2)) AS DOUBLE) / 100 END"
-    )
+    n = f"CAST({part} AS DECIMAL(38, 0))"
+    d = f"CAST({whole} AS DECIMAL(38, 0))"
+    return F.expr(f"CASE WHEN {whole} > 0 THEN CAST((({n} * 20000 + {d}) div ({d} * 2)) AS DOUBLE) / 100 END")
 
 
 def complement_pct(pct: str) -> Column:
