@@ -17,9 +17,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.exprs import checked_int, date_lit, pct_half_up
+from orderlens.functions.exprs import checked_int, complement_pct, date_lit, is_late_undelivered, pct_half_up
 from orderlens.operators.holidays import flag_public_holiday
-from orderlens.operators.shipments import early_share_by_product, late_share_by_product
 
 STAR_SHARE_COLUMNS = (
     "pct_one_star_review",
@@ -149,6 +148,43 @@ def most_ordered_day(
     )
 
 
+def product_order_measures(orders: DataFrame, shipments: DataFrame, late_days: int) -> DataFrame:
+    """Per product, in one pass over orders: its peak day and its shipping punctuality.
+
+    Current orders are left-joined to current shipments once and aggregated to one row
+    per (product, day): the largest single order (repeating an order once per shipment
+    does not change a maximum) and the shipment counts. One window per product over those
+    day rows then both picks the peak day (dated days first, largest order, earliest day)
+    and totals the shipment counts; it sees at most one row per calendar day of a product.
+
+    Columns: product_id, most_ordered_day (null if the product's orders are all undated),
+    joined_rows (shipments joined to its orders), shipped_rows, late_rows,
+    pct_late_shipments and pct_early_shipments (null without shipped rows).
+    """
+    joined = orders.select("order_id", "order_date", "product_id", "quantity").join(
+        shipments.select("order_id", "shipment_id", "shipment_date", "delivery_date"), "order_id", "left"
+    )
+    per_day = joined.groupBy("product_id", "order_date").agg(
+        F.max("quantity").alias("max_quantity"),
+        F.count("shipment_id").alias("joined_rows"),
+        F.count("shipment_date").alias("shipped_rows"),
+        F.count_if(is_late_undelivered(late_days)).alias("late_rows"),
+    )
+    dated = F.col("order_date").isNotNull()
+    rank = Window.partitionBy("product_id").orderBy(dated.desc(), F.col("max_quantity").desc(), F.col("order_date").asc())
+    whole = Window.partitionBy("product_id")
+    totals = per_day.select(
+        "product_id",
+        F.when(dated, F.col("order_date")).alias("most_ordered_day"),
+        F.row_number().over(rank).alias("_day_rank"),
+        *[F.sum(c).over(whole).alias(c) for c in ("joined_rows", "shipped_rows", "late_rows")],
+    ).where("_day_rank = 1")
+    late = F.when(F.col("joined_rows") > 0, pct_half_up("late_rows", "shipped_rows"))
+    return totals.select(
+        "product_id", "most_ordered_day", "joined_rows", "shipped_rows", "late_rows", late.alias("pct_late_shipments")
+    ).withColumn("pct_early_shipments", complement_pct("pct_late_shipments"))
+
+
 def product_scorecard(
     reviews: DataFrame,
     products: DataFrame,
@@ -158,24 +194,22 @@ def product_scorecard(
     late_days: int,
 ) -> DataFrame:
     """The best-product report's measures for every catalogue product with a review row or
-    a current order; a measure with no basis is null."""
+    a current order; a measure with no basis is null.
+
+    Reviews are aggregated once and orders are merged and joined to shipments once
+    (``product_order_measures``).
+    """
     summary = with_star_shares(review_summary(reviews)).select(
         "product_id", "review_points_sum", "tt_review_points", *STAR_SHARE_COLUMNS
     )
-    # One ranking serves both "has a current order" (a row exists) and the peak day.
-    day = most_ordered_day(orders, None, keep_undated=True).select(
-        "product_id", "most_ordered_day", F.lit(True).alias("_ordered")
-    )
-    late = late_share_by_product(shipments, orders, late_days)
-    shares = late.join(early_share_by_product(late), "product_id").select(
-        "product_id", "pct_late_shipments", "pct_early_shipments"
+    measures = product_order_measures(orders, shipments, late_days).select(
+        "product_id", "most_ordered_day", "pct_late_shipments", "pct_early_shipments", F.lit(True).alias("_ordered")
     )
     card = (
         products.select("product_id", "product_name")
         .join(summary, "product_id", "left")
-        .join(day, "product_id", "left")
+        .join(measures, "product_id", "left")
         .where(F.col("tt_review_points").isNotNull() | F.col("_ordered").isNotNull())
-        .join(shares, "product_id", "left")
     )
     card = flag_public_holiday(card, dates, "most_ordered_day")
     return card.select(
