@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> DataFrame:
+    """Parse ``argv``, run the command and return its result DataFrame."""
     args = _parser().parse_args(argv)
     spark = spark or build_session("orderlens")
     params = _params(args)

@@ -62,6 +62,7 @@ def utc_hour_start(ts: str | Column) -> Column:
 
 
 def date_lit(value: dt.date | str) -> Column:
+    """A date literal from a date or an ISO ``yyyy-MM-dd`` string."""
     return F.lit(value if isinstance(value, dt.date) else dt.date.fromisoformat(value))
 
 

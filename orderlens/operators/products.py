@@ -69,16 +69,19 @@ def with_star_shares(summary: DataFrame) -> DataFrame:
 
 
 def review_points(reviews: DataFrame) -> DataFrame:
+    """Per product in the reviews: the number of ratings (the report's points) and their sum."""
     return review_summary(reviews).select("product_id", "tt_review_points", "review_points_sum")
 
 
 def star_distribution(reviews: DataFrame) -> DataFrame:
+    """Per product: non-null ratings and the share of them at each of one to five stars."""
     return with_star_shares(review_summary(reviews)).select(
         "product_id", F.col("tt_review_points").alias("total"), *STAR_SHARE_COLUMNS
     )
 
 
 def review_star_counts(reviews: DataFrame) -> DataFrame:
+    """Per product: ratings at each star, other non-null values and missing ratings."""
     return review_summary(reviews).select(
         "product_id", *[f"stars_{k}" for k in range(1, 6)], "other_ratings", "null_ratings"
     )

@@ -30,11 +30,13 @@ def new_run_dir(base: str, label: str) -> str:
 
 
 def write_marker(spark: SparkSession, run_dir: str, marker: str = COMPLETED) -> None:
+    """Write the empty marker file that makes a run folder visible to readers."""
     fs, path = _fs(spark, f"{run_dir.rstrip('/')}/{marker}")
     fs.create(path, True).close()
 
 
 def has_marker(spark: SparkSession, run_dir: str, marker: str = COMPLETED) -> bool:
+    """Whether a run folder carries the marker."""
     fs, path = _fs(spark, f"{run_dir.rstrip('/')}/{marker}")
     return bool(fs.exists(path))
 

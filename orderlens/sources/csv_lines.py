@@ -167,14 +167,17 @@ def load_feed(drops: DataFrame, feed: str) -> DataFrame:
 
 
 def load_orders(drops: DataFrame) -> DataFrame:
+    """Conforming lines of the orders feed as typed order rows."""
     return load_feed(drops, "orders")
 
 
 def load_reviews(drops: DataFrame) -> DataFrame:
+    """Conforming lines of the reviews feed as typed review rows."""
     return load_feed(drops, "reviews")
 
 
 def load_shipments(drops: DataFrame) -> DataFrame:
+    """Conforming lines of the shipments feed as typed shipment rows."""
     return load_feed(drops, "shipment_deliveries")
 
 

@@ -13,6 +13,7 @@ DIMENSION_TABLES = ("dim_customers", "dim_addresses", "dim_products", "dim_dates
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -92,6 +92,7 @@ def run_stream_shipment_upserts(
 
 
 def read_holiday_orders_by_month(spark: SparkSession, log: UpdateLog) -> DataFrame:
+    """Holiday orders per month from the per-order holiday months in ``log``."""
     per_order = log.current(spark, "order_id")
     return (
         per_order.where(F.col("month").isNotNull())

@@ -37,6 +37,7 @@ class UpdateLog:
         self.path = path.rstrip("/")
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """``foreachBatch`` sink: replace the folder of this epoch with the batch's changes."""
         batch.write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch_id}")
 
     def changes(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:

@@ -41,6 +41,8 @@ class DailyOrdersWithWatermark:
         return row[0]["max_order_date"] if row else None
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
+        """``foreachBatch`` sink: split the batch into on-time and too-late rows against the
+        watermark of the batches before it, then record the new greatest order date."""
         spark = batch.sparkSession
         seen = self._state_before(spark, epoch_id)
         # The micro-batch feeds three writes; keep it for their duration.
@@ -65,6 +67,7 @@ class DailyOrdersWithWatermark:
         rows.unpersist()
 
     def watermark(self, spark: SparkSession) -> dt.date | None:
+        """The current watermark: greatest order date seen minus the allowance."""
         latest = self._state_before(spark, 2**62)
         return None if latest is None else latest - dt.timedelta(days=self.allowance_days)
 
