@@ -31,7 +31,7 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
         name[len("run_"):]: getattr(module, name)
         for module in JOB_MODULES
         for name in dir(module)
-        if name.startswith("run_") and callable(getattr(module, name))
+        if name.startswith("run_") and getattr(getattr(module, name), "__module__", None) == module.__name__
     }
 
 

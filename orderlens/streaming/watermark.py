@@ -95,7 +95,7 @@ class DailyOrdersWithWatermark:
         )
 
 
-def run_daily_orders_with_watermark(stream: DataFrame, sink: DailyOrdersWithWatermark, checkpoint: str) -> None:
+def process_daily_orders_with_watermark(stream: DataFrame, sink: DailyOrdersWithWatermark, checkpoint: str) -> None:
     """Process everything available on ``stream`` into ``sink``; resumes from ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(sink.write_batch)
@@ -113,5 +113,5 @@ def run_stream_daily_orders_with_watermark(
     p = params or DEFAULT_PARAMS
     work = work_dir or new_work_dir(spark, "stream-daily-orders")
     sink = DailyOrdersWithWatermark(f"{work}/out", p.lateness_days)
-    run_daily_orders_with_watermark(table_stream(spark, root, "customer_orders"), sink, f"{work}/checkpoint")
+    process_daily_orders_with_watermark(table_stream(spark, root, "customer_orders"), sink, f"{work}/checkpoint")
     return sink.daily_counts(spark)

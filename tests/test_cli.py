@@ -11,6 +11,7 @@ def test_every_job_is_reachable_by_name():
     for name in ("agg_public_holiday", "agg_shipments", "best_performing_product", "daily_report_run",
                  "stream_order_upserts", "stream_daily_orders_with_watermark", "load_orders_csv"):
         assert name in names
+    assert "until_caught_up" not in names and "daily_orders_with_watermark" not in names
 
 
 def test_query_writes_its_result(spark, data_dir, tmp_path):

@@ -25,7 +25,12 @@ SQL = {
     for n in dir(m)
     if n.endswith("_SQL") and not n.startswith("_")
 }
-JOBS = {n[len("run_"):]: getattr(m, n) for m in JOB_MODULES for n in dir(m) if n.startswith("run_")}
+JOBS = {
+    n[len("run_"):]: getattr(m, n)
+    for m in JOB_MODULES
+    for n in dir(m)
+    if n.startswith("run_") and getattr(getattr(m, n), "__module__", None) == m.__name__
+}
 PAIRS = sorted((name, JOBS[name], SQL[name]) for name in SQL if name in JOBS)
 
 

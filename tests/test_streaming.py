@@ -113,7 +113,7 @@ def test_job_resumes_from_its_work_folder(spark, data_dir, tmp_path):
 def test_watermarked_daily_counts_match_a_replay(spark, data_dir, tmp_path):
     import datetime as dt
 
-    from orderlens.streaming.watermark import DailyOrdersWithWatermark, run_daily_orders_with_watermark
+    from orderlens.streaming.watermark import DailyOrdersWithWatermark, process_daily_orders_with_watermark
 
     orders = read_table(spark, f"{data_dir}/odd", "customer_orders")
     # Land the feed in ingestion order, one landing day per file, so late rows exist.
@@ -135,7 +135,7 @@ def test_watermarked_daily_counts_match_a_replay(spark, data_dir, tmp_path):
 
     sink = DailyOrdersWithWatermark(str(tmp_path / "out"), allowance)
     stream = feed_stream(spark, landing, orders.schema, max_files_per_trigger=1)
-    run_daily_orders_with_watermark(stream.drop("piece"), sink, str(tmp_path / "cp"))
+    process_daily_orders_with_watermark(stream.drop("piece"), sink, str(tmp_path / "cp"))
     counts = sink.daily_counts(spark).collect()
     assert sum(r.orders for r in counts) == len(expected_on_time)
     assert sum(r.too_late_rows for r in counts) == expected_late
