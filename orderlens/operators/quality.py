@@ -151,44 +151,120 @@ def shipment_state_anomalies(shipments: DataFrame, orders: DataFrame) -> DataFra
     )
 
 
-def _rule(df: DataFrame, rule: str, table: str, column: str | None, violations: Column) -> DataFrame:
-    return df.agg(violations.alias("violations")).select(
-        F.lit(rule).alias("rule"),
-        F.lit(table).alias("table_name"),
-        F.lit(column).cast("string").alias("column_name"),
-        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
+def _stack(counts: DataFrame, rules: list[tuple[str, str, str | None, str]]) -> DataFrame:
+    """Rows (rule, table_name, column_name, violations) from one row of named counts."""
+    items = ", ".join(
+        f"'{rule}', '{table}', " + (f"'{column}'" if column else "CAST(NULL AS STRING)") + f", CAST(`{count}` AS BIGINT)"
+        for rule, table, column, count in rules
     )
+    return counts.selectExpr(f"stack({len(rules)}, {items}) AS (rule, table_name, column_name, violations)")
+
+
+def _known(keys: DataFrame, key: str, flag: str) -> DataFrame:
+    return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+
+
+def order_rule_counts(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Null and reference violations of current orders, from one pass over them.
+
+    Each order is flagged against the distinct product and customer keys, then a single
+    aggregate counts missing required values and orders whose non-null product or
+    customer is unknown.
+    """
+    flagged = (
+        orders.select(*ORDERS.required)
+        .join(_known(products, "product_id", "_known_product"), "product_id", "left")
+        .join(_known(customers, "customer_id", "_known_customer"), "customer_id", "left")
+    )
+    nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in ORDERS.required])
+    counts = flagged.agg(
+        nulls.alias("nulls"),
+        F.count_if(F.col("product_id").isNotNull() & F.col("_known_product").isNull()).alias("products"),
+        F.count_if(F.col("customer_id").isNotNull() & F.col("_known_customer").isNull()).alias("customers"),
+    )
+    return _stack(
+        counts,
+        [
+            ("not_null", ORDERS.name, None, "nulls"),
+            ("foreign_key", ORDERS.name, "product_id", "products"),
+            ("foreign_key", ORDERS.name, "customer_id", "customers"),
+        ],
+    )
+
+
+def review_rule_counts(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Null and reference violations of review rows; reviews are counted per product
+    first, so a hot product is one row before any join."""
+    per_product = reviews.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(F.col("review").isNull()).alias("_null_reviews")
+    )
+    flagged = per_product.join(_known(products, "product_id", "_known_product"), "product_id", "left")
+    counts = flagged.agg(
+        (
+            F.coalesce(F.sum("_null_reviews"), F.lit(0))
+            + F.coalesce(F.sum(F.when(F.col("product_id").isNull(), F.col("_rows"))), F.lit(0))
+        ).alias("nulls"),
+        F.coalesce(F.sum(F.when(F.col("_known_product").isNull(), F.col("_rows"))), F.lit(0)).alias("products"),
+    )
+    return _stack(
+        counts,
+        [("not_null", REVIEWS.name, None, "nulls"), ("foreign_key", REVIEWS.name, "product_id", "products")],
+    )
+
+
+def shipment_rule_counts(shipments: DataFrame, order_feed: DataFrame) -> DataFrame:
+    """Null and reference violations of current shipments, from one pass over them; a
+    shipment's order must occur in some row of the orders feed."""
+    flagged = shipments.select(*SHIPMENTS.required).join(
+        _known(order_feed, "order_id", "_known_order"), "order_id", "left"
+    )
+    nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in SHIPMENTS.required])
+    counts = flagged.agg(nulls.alias("nulls"), F.count_if(F.col("_known_order").isNull()).alias("orders"))
+    return _stack(
+        counts,
+        [("not_null", SHIPMENTS.name, None, "nulls"), ("foreign_key", SHIPMENTS.name, "order_id", "orders")],
+    )
+
+
+def dimension_rule_counts(dims: dict[str, DataFrame]) -> DataFrame:
+    """Per dimension, the number of key values that are null or held by several rows."""
+    parts = []
+    for name, key in DIMENSION_KEYS.items():
+        bad = dims[name].groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(
+            F.col(key).isNull() | (F.col("_n") > 1)
+        )
+        parts.append(_stack(bad.agg(F.count(F.lit(1)).alias("keys")), [("primary_key", name, None, "keys")]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def malformed_rule_counts(quarantined: DataFrame) -> DataFrame:
+    """Quarantined lines per feed, zeros included."""
+    feeds = ("orders", "reviews", "shipment_deliveries")
+    counts = quarantined.agg(*[F.count_if(F.col("feed") == f).alias(f) for f in feeds])
+    return _stack(counts, [("malformed", f, None, f) for f in feeds])
 
 
 def validation_gate(
-    null_report: DataFrame,
-    key_report: DataFrame,
-    orphan_products: DataFrame,
-    orphan_customers: DataFrame,
-    orphan_reviews: DataFrame,
-    orphan_shipments: DataFrame,
+    orders: DataFrame,
+    reviews: DataFrame,
+    shipments: DataFrame,
+    order_feed: DataFrame,
+    dims: dict[str, DataFrame],
     quarantined: DataFrame,
 ) -> DataFrame:
     """One row per rule with its violation count; ``passed`` when the count is zero.
 
-    Rules: ``not_null`` per fact table, ``primary_key`` per dimension, ``foreign_key`` per
-    fact reference and ``malformed`` per CSV feed. Every rule is one small aggregate of its
-    check's output.
+    Rules: ``not_null`` per fact table (missing required values), ``primary_key`` per
+    dimension (null or shared key values), ``foreign_key`` per fact reference (rows whose
+    reference is unknown; for reviews, review rows) and ``malformed`` per CSV feed
+    (quarantined lines). ``orders`` and ``shipments`` are current states; ``order_feed``
+    is every landed order row. Each fact table is read in one pass for all of its rules.
     """
-    rules = []
-    for table in (ORDERS.name, REVIEWS.name, SHIPMENTS.name):
-        rows = null_report.where(F.col("table_name") == table)
-        rules.append(_rule(rows, "not_null", table, None, F.sum("null_rows")))
-    for table in DIMENSION_KEYS:
-        rows = key_report.where(F.col("table_name") == table)
-        rules.append(_rule(rows, "primary_key", table, None, F.count(F.lit(1))))
-    rules += [
-        _rule(orphan_products, "foreign_key", ORDERS.name, "product_id", F.count(F.lit(1))),
-        _rule(orphan_customers, "foreign_key", ORDERS.name, "customer_id", F.count(F.lit(1))),
-        _rule(orphan_reviews, "foreign_key", REVIEWS.name, "product_id", F.sum("review_rows")),
-        _rule(orphan_shipments, "foreign_key", SHIPMENTS.name, "order_id", F.count(F.lit(1))),
+    rules = [
+        order_rule_counts(orders, dims["dim_products"], dims["dim_customers"]),
+        review_rule_counts(reviews, dims["dim_products"]),
+        shipment_rule_counts(shipments, order_feed),
+        dimension_rule_counts(dims),
+        malformed_rule_counts(quarantined),
     ]
-    for feed in ("orders", "reviews", "shipment_deliveries"):
-        rows = quarantined.where(F.col("feed") == feed)
-        rules.append(_rule(rows, "malformed", feed, None, F.count(F.lit(1))))
     return reduce(DataFrame.unionByName, rules).withColumn("passed", F.col("violations") == 0)

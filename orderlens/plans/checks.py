@@ -70,18 +70,15 @@ def run_order_correction_log(spark: SparkSession, root: str, params: ReportParam
 def run_validation_gate(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Every load and key rule with its violation count and whether it passed.
 
-    Each rule reads only the columns it checks; the daily run feeds the same rules from
-    its staged tables instead, where every feed is merged once.
+    Each fact table is merged to its current state once and read in one pass for all of
+    its rules.
     """
     t = Tables(spark, root)
-    orders = current_orders(t.orders)
-    shipments = current_shipments(t.shipments)
     return quality.validation_gate(
-        quality.required_column_nulls(orders, t.reviews, shipments),
-        quality.dimension_key_violations(_dims(spark, root)),
-        quality.orphan_order_products(orders, t.products),
-        quality.orphan_order_customers(orders, t.customers),
-        quality.orphan_review_products(t.reviews, t.products),
-        quality.orphan_shipment_orders(shipments, t.orders),
+        current_orders(t.orders),
+        t.reviews,
+        current_shipments(t.shipments),
+        t.orders,
+        _dims(spark, root),
         csv_lines.quarantine_malformed_lines(t.csv_drops),
     )

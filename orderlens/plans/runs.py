@@ -192,12 +192,11 @@ def daily_report(
 
     gate = _write(
         quality.validation_gate(
-            quality.required_column_nulls(staged_orders, staged_reviews, staged_ships),
-            quality.dimension_key_violations(dims),
-            quality.orphan_order_products(staged_orders, dims["dim_products"]),
-            quality.orphan_order_customers(staged_orders, dims["dim_customers"]),
-            quality.orphan_review_products(staged_reviews, dims["dim_products"]),
-            quality.orphan_shipment_orders(staged_ships, read_table(spark, root, "customer_orders")),
+            staged_orders,
+            staged_reviews,
+            staged_ships,
+            read_table(spark, root, "customer_orders"),
+            dims,
             spark.read.parquet(f"{run}/load/quarantine"),
         ),
         f"{run}/checks/validation_gate",
