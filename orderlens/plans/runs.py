@@ -187,7 +187,9 @@ def daily_report(
         current_shipments(read_table(spark, root, "shipment_deliveries")),
         f"{run}/staging/shipment_deliveries", f"{table_prefix}_shipment_deliveries", "order_id", buckets,
     )
-    staged_reviews = _write(read_table(spark, root, "product_reviews"), f"{run}/staging/product_reviews")
+    # Reviews have no key to merge and are the largest table, so they are not copied; the
+    # one DataFrame below fixes its file listing for every step of the run.
+    staged_reviews = read_table(spark, root, "product_reviews")
     dims = {name: spark.read.parquet(f"{run}/load/staging/{name}") for name in DIMENSION_KEYS}
 
     gate = _write(
