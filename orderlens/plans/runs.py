@@ -142,14 +142,17 @@ def _null_cells(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(any_null).alias("null_rows"))
 
 
-def _write_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int) -> DataFrame:
+def _write_bucketed(
+    df: DataFrame, path: str, table: str, key: str, buckets: int, partitioned_by_key: bool = False
+) -> DataFrame:
     """Write ``df`` at ``path`` as a catalog table bucketed and sorted by ``key``.
 
-    Rows are first hash-partitioned on ``key`` into the bucket count, so each bucket is
-    written as one file rather than one file per upstream task.
+    Unless ``df`` is already hash-partitioned on ``key`` into the bucket count, rows are
+    first repartitioned that way, so each bucket is written as one file rather than one
+    file per upstream task.
     """
     (
-        df.repartition(buckets, key)
+        (df if partitioned_by_key else df.repartition(buckets, key))
         .write.mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
@@ -179,9 +182,12 @@ def daily_report(
     # join of the run reads matching buckets side by side instead of shuffling both sides.
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table_prefix = "orderlens_" + re.sub(r"[^0-9A-Za-z]", "_", run.rsplit("/", 1)[-1])
+    # The order merge already hash-partitions by order_id into the shuffle partition count.
+    merged_by_order = buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))
     staged_orders = _write_bucketed(
         current_orders(read_table(spark, root, "customer_orders")),
         f"{run}/staging/customer_orders", f"{table_prefix}_customer_orders", "order_id", buckets,
+        partitioned_by_key=merged_by_order,
     )
     staged_ships = _write_bucketed(
         current_shipments(read_table(spark, root, "shipment_deliveries")),
