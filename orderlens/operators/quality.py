@@ -1,9 +1,10 @@
 """Data-quality checks that stand in for database constraints.
 
 Parquet tables enforce no NOT NULL, primary key or foreign key, so each rule is a query
-that returns its violations, and ``validation_gate`` folds them into one verdict that
-decides whether reports may be published. Each check is an aggregation or an anti-join,
-so only violation rows or counts leave the executors.
+that returns its violations, and ``validation_gate`` counts the violations of every rule
+(reading each fact table once) into the verdict that decides whether reports may be
+published. Each check is an aggregation or a join against distinct keys, so only
+violation rows or counts leave the executors.
 """
 
 from __future__ import annotations
