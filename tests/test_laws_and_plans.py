@@ -152,3 +152,28 @@ def test_rerun_gives_the_same_output(spark, data_dir, tmp_path):
         text_x = next((tmp_path / "x" / name).glob("*.csv")).read_text()
         text_y = next((tmp_path / "y" / name).glob("*.csv")).read_text()
         assert text_x == text_y
+
+
+def test_gate_counts_equal_the_listing_checks(spark, data_dir):
+    from orderlens.plans import checks, landing
+
+    root = f"{data_dir}/odd"
+    gate = {(r.rule, r.table_name, r.column_name): r.violations for r in checks.run_validation_gate(spark, root).collect()}
+    nulls = {}
+    for r in checks.run_required_column_nulls(spark, root).collect():
+        nulls[r.table_name] = nulls.get(r.table_name, 0) + r.null_rows
+    for table, n in nulls.items():
+        assert gate[("not_null", table, None)] == n
+    keys = {}
+    for r in checks.run_dimension_key_violations(spark, root).collect():
+        keys[r.table_name] = keys.get(r.table_name, 0) + 1
+    for table in ("dim_customers", "dim_addresses", "dim_products", "dim_dates"):
+        assert gate[("primary_key", table, None)] == keys.get(table, 0)
+    assert gate[("foreign_key", "customer_orders", "product_id")] == checks.run_orphan_order_products(spark, root).count()
+    assert gate[("foreign_key", "customer_orders", "customer_id")] == checks.run_orphan_order_customers(spark, root).count()
+    review_rows = checks.run_orphan_review_products(spark, root).agg(F.sum("review_rows")).first()[0] or 0
+    assert gate[("foreign_key", "product_reviews", "product_id")] == review_rows
+    assert gate[("foreign_key", "shipment_deliveries", "order_id")] == checks.run_orphan_shipment_orders(spark, root).count()
+    quarantined = landing.run_quarantine_malformed_lines(spark, root)
+    for feed in ("orders", "reviews", "shipment_deliveries"):
+        assert gate[("malformed", feed, None)] == quarantined.where(F.col("feed") == feed).count()
