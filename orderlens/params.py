@@ -42,6 +42,13 @@ class ReportParams:
     def __post_init__(self) -> None:
         for name in ("window_start", "window_end", "as_of", "ingestion_date"):
             object.__setattr__(self, name, _date(getattr(self, name)))
+        if self.window_start > self.window_end:
+            raise ValueError(f"window_start {self.window_start} is after window_end {self.window_end}")
+        for name in ("late_days", "overdue_days", "lateness_days"):
+            if getattr(self, name) < 0:
+                raise ValueError(f"{name} must not be negative")
+        if self.top_k < 1:
+            raise ValueError("top_k must be at least 1")
 
     def with_(self, **changes) -> "ReportParams":
         return replace(self, **changes)
