@@ -291,3 +291,16 @@ def test_shares_round_half_up_exactly(spark):
 
     df = spark.createDataFrame([(201, 20000), (1, 8), (2, 3), (1, 200000), (0, 5), (3, 0)], "n bigint, d bigint")
     assert [r[0] for r in df.select(pct_half_up("n", "d")).collect()] == [1.01, 12.5, 66.67, 0.0, 0.0, None]
+
+
+def test_winner_without_orders_has_null_order_measures(spark, tmp_path):
+    root = _variant(
+        spark, tmp_path,
+        customer_orders=lambda rows: [r for r in rows if r[3] != 1],
+        shipment_deliveries=lambda rows: [r for r in rows if r[1] not in (5, 6, 7, 8)],
+    )
+    row = reports.run_best_performing_product(spark, root, PARAMS).first()
+    assert row.product_name == "anvil" and row.tt_review_points == 3
+    assert row.most_ordered_day is None and row.is_public_holiday is None
+    assert row.pct_late_shipments is None and row.pct_early_shipments is None
+    assert not _published(spark, root, tmp_path)
