@@ -5,18 +5,18 @@
 rows as the ``csv_drops`` table, so the line parser, quarantine and manifest apply to files
 unchanged. Keys are made relative to the given prefix.
 
-Line numbers need the whole object, so each object is read as one text value in one task;
-objects above ``max_object_bytes`` are refused up front (from the listing) rather than
-loaded into a single task. Many objects spread over many tasks.
+Objects are read with Spark's splittable line reader, so a large object is spread over
+many tasks. Line numbers come from the file block each line was read from: lines are
+counted per block, a running sum over a file's blocks (in block order) gives each block's
+first line number, and a line's position inside its block completes it. Lines are split on
+'\n' only; a carriage return stays part of its line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_OBJECT_BYTES = 512 * 1024 * 1024
-
 
 def list_objects(spark: SparkSession, uri: str, pattern: str = "*.csv") -> DataFrame:
     """Every object under ``uri`` matching ``pattern``: (path, length, modificationTime)."""
@@ -34,29 +34,33 @@ def _relative_key(path: F.Column, uri: str) -> F.Column:
     return F.substring_index(path, prefix, -1)
 
 
-def read_csv_objects(
-    spark: SparkSession,
-    uri: str,
-    pattern: str = "*.csv",
-    max_object_bytes: int = DEFAULT_MAX_OBJECT_BYTES,
-) -> DataFrame:
+def read_csv_objects(spark: SparkSession, uri: str, pattern: str = "*.csv") -> DataFrame:
     """Lines of every CSV object under ``uri`` as (object_key, line_number, line).
 
-    Lines are split on '\\n' and keep any '\\r'; the empty piece after a final newline is
-    not a line.
+    A final newline ends the last line rather than starting an empty one.
     """
-    largest = list_objects(spark, uri, pattern).agg(F.max("length")).first()[0]
-    if largest is not None and largest > max_object_bytes:
-        raise ValueError(f"an object under {uri} has {largest} bytes, above the {max_object_bytes} limit")
-    texts = (
+    lines = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
-        .text(uri, wholetext=True)
-        .select(_relative_key(F.col("_metadata.file_path"), uri).alias("object_key"), "value")
+        .option("lineSep", "\n")
+        .text(uri)
+        .select(
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            # Rows of one block are read in order and contiguously within their task, so
+            # their ids are consecutive; the smallest id marks the block's first line.
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line"),
+        )
     )
-    pieces = F.split(F.col("value"), "\n", -1)
-    return (
-        texts.select("object_key", F.size(pieces).alias("_n"), F.posexplode(pieces).alias("_pos", "line"))
-        .where(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")))
-        .select("object_key", (F.col("_pos") + 1).cast("bigint").alias("line_number"), "line")
+    per_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("_path", "_block")
+        .agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines"))
+        .select("_path", "_block", "_first_id", F.coalesce(F.sum("_lines").over(per_file), F.lit(0)).alias("_before"))
+    )
+    return lines.join(blocks, ["_path", "_block"]).select(
+        _relative_key(F.col("_path"), uri).alias("object_key"),
+        (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_number"),
+        "line",
     )

@@ -49,3 +49,32 @@ def test_files_feed_the_line_parser(spark, tmp_path):
     assert reviews == 2
     bad = sorted((r.line_number, r.line) for r in csv_lines.quarantine_malformed_lines(drops).collect())
     assert bad == [(3, ""), (4, "6,x")]
+
+
+def test_line_numbers_survive_files_split_into_many_blocks(spark, tmp_path):
+    folder = tmp_path / "big" / "dt=2022-11-05"
+    folder.mkdir(parents=True)
+    # Made-up lines of varied length, some ending in a carriage return, one blank.
+    lines = ["order_id,customer_id,order_date,product_id,unit_price,quantity,amount"] + [
+        f"{i},{i % 97},2022-10-{1 + i % 28:02d},{i % 13},{i % 50},{1 + i % 5},{(i % 50) * (1 + i % 5)}"
+        + ("\r" if i % 7 == 0 else "")
+        + ("" if i != 500 else ",extra")
+        for i in range(1, 3000)
+    ] + [""]
+    (folder / "orders-000-0001.csv").write_text("\n".join(lines) + "\n")
+    (folder / "reviews-000-0001.csv").write_text("review,product_id\n5,1\n4,2")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = read_csv_objects(spark, str(tmp_path / "big"))
+        assert got.rdd.getNumPartitions() > 10
+        rows = sorted((r.object_key, r.line_number, r.line) for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    key = "dt=2022-11-05/orders-000-0001.csv"
+    expected = sorted(
+        [(key, i + 1, line) for i, line in enumerate(lines)]
+        + [("dt=2022-11-05/reviews-000-0001.csv", n, t) for n, t in [(1, "review,product_id"), (2, "5,1"), (3, "4,2")]]
+    )
+    assert rows == expected
