@@ -81,7 +81,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
     if args.command == "query":
         result = available_queries()[args.name](spark, args.root, params)
         if args.out:
-            result.write.mode("overwrite").parquet(args.out)
+            result.write.mode("errorifexists").parquet(args.out)
         else:
             result.show(50, truncate=False)
         return result

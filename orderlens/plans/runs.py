@@ -37,7 +37,7 @@ REPORT_NAMES = ("agg_public_holiday", "agg_shipments", "best_performing_product"
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -153,7 +153,7 @@ def _write_bucketed(
     """
     (
         (df if partitioned_by_key else df.repartition(buckets, key))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .bucketBy(buckets, key)
         .sortBy(key)
         .option("path", path)

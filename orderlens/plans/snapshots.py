@@ -25,9 +25,9 @@ def snapshot_dimensions(spark: SparkSession, root: str, target: str) -> DataFram
     """
     health = []
     for name, key in DIMENSION_KEYS.items():
-        read_table(spark, root, name).write.mode("overwrite").parquet(f"{target}/{name}")
+        read_table(spark, root, name).write.mode("errorifexists").parquet(f"{target}/{name}")
         health.append(key_health(spark.read.parquet(f"{target}/{name}"), name, key))
-    reduce(DataFrame.unionByName, health).write.mode("overwrite").parquet(f"{target}/{HEALTH_TABLE}")
+    reduce(DataFrame.unionByName, health).write.mode("errorifexists").parquet(f"{target}/{HEALTH_TABLE}")
     return spark.read.parquet(f"{target}/{HEALTH_TABLE}")
 
 

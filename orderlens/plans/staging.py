@@ -20,10 +20,10 @@ def run_stage_current_shipments(spark: SparkSession, root: str, params: ReportPa
 
 
 def write_staged(df: DataFrame, path: str) -> DataFrame:
-    """Replace the staging table at ``path`` with ``df`` and return the written table.
+    """Write ``df`` as a new staging table at ``path`` and return the written table.
 
-    The merge is a pure function of the whole feed, so rerunning it rewrites the same
-    content: the step is idempotent.
+    The path must not exist yet (nothing is overwritten); the merge is a pure function of
+    the whole feed, so writing it again to a new path gives the same content.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -24,8 +24,9 @@ CSV_OPTIONS = {
 
 
 def write_report_csv(report: DataFrame, path: str) -> None:
-    """Write one report as a single CSV object (one part file) under ``path``."""
-    report.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write one report as a single CSV object (one part file) under ``path``, which must
+    not exist yet."""
+    report.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
