@@ -33,3 +33,11 @@ def test_load_from_a_landing_folder(spark, data_dir, tmp_path):
                     "--landing", _land(tmp_path)], spark).collect()
     by_table = {r.table_name: r for r in summary}
     assert by_table["orders"].staged_rows == 2 and by_table["reviews"].rejected_rows == 1
+
+
+def test_daily_run_command(spark, data_dir, tmp_path):
+    summary = main(["daily-run", "--root", f"{data_dir}/sf0.001", "--base", str(tmp_path / "runs"),
+                    "--ingestion-date", "2022-11-12"], spark).collect()
+    assert sorted(r.report_name for r in summary) == ["agg_public_holiday", "agg_shipments", "best_performing_product"]
+    assert all(str(r.ingestion_date) == "2022-11-12" for r in summary)
+    assert any(p.name.startswith("daily-") for p in (tmp_path / "runs").iterdir())
