@@ -21,9 +21,9 @@ UNKNOWN = "und"
 
 #: Hashed letter sequences, and labelled documents per language that training takes at most (on average).
 FEATURES = 1 << 13
-SAMPLE_PER_LANGUAGE = 600
+SAMPLE_PER_LANGUAGE = 400
 MAX_LANGUAGES = 100
-STEPS = 300
+STEPS = 120
 PENALTY = 1e-4
 
 #: Families by ISO 639-1 code; a language without an entry is a family of its own.
@@ -91,8 +91,12 @@ class LanguageModel:
         for language in sorted(set(languages.tolist())):
             model.families.setdefault(FAMILY_OF.get(language, language), []).append(language)
         of = np.array([FAMILY_OF.get(language, language) for language in languages.tolist()])
-        if len(model.families) > 1:
-            model.family_weights = {f: fit_machine(x, of == f) for f in model.families}
+        names = list(model.families)
+        if len(names) == 2:  # one machine separates both
+            weights = fit_machine(x, of == names[0])
+            model.family_weights = {names[0]: weights, names[1]: -weights}
+        elif len(names) > 2:
+            model.family_weights = {f: fit_machine(x, of == f) for f in names}
         for members in model.families.values():
             for a, b in combinations(members, 2):
                 rows = (languages == a) | (languages == b)
