@@ -3,14 +3,15 @@
 The corpus is put in suffix order without ever sorting the suffixes of repetitive text twice
 (prefix-free parsing):
 
-1. A rolling hash runs over each document. The 32-byte window with the least hash among those in a
+1. A rolling hash runs over each document. The 24-byte window with the least hash among those in a
    100-byte string is the string's trigger, so equal strings have equal triggers. Successive strings
    with one trigger form a phrase, and each document becomes a sequence of phrases.
 2. The distinct phrases are the dictionary. A phrase that occurred before consists of repeated
    strings only and needs no more work, however often it is copied.
 3. The remaining phrases can share strings only with phrases of the same trigger. Where there are
-   such, their suffixes are sorted. Phrases overlap by one string's length, so each suffix is ordered by its own
-   phrase and never needs the rest of the parse; equal neighbours in that order are repeats.
+   such, they are narrowed down to short blocks in the same way, and the suffixes that start in these are
+   sorted. Phrases overlap by one string's length, so each suffix is ordered by its own phrase and
+   never needs the rest of the parse; equal neighbours in that order are repeats.
 
 Only the order of the first 100 bytes matters here, so the suffix arrays stop at that depth. Tasks sort
 bounded slices and pass on one copy of each phrase and string; what was earliest across slices is
@@ -30,14 +31,17 @@ from pyspark.sql import functions as F
 from orderlens.llm.texts import read_table, slices, written
 
 LENGTH = 100
-TRIGGER = 32
+TRIGGER = 24
+
+#: String starts that are compared together before their strings are compared one by one.
+BLOCK = 8
 
 #: Text bytes parsed at a time, and bytes whose suffixes are sorted at a time (these take 100-fold memory).
 PARSED_BYTES = 2 << 20
 SORTED_BYTES = 1 << 20
 
-#: What is known of a run of string starts: still to compare, surely shares its trigger, repeated, or a mark that
-#: tells other slices that a trigger has several phrases.
+#: What is known of a run of string starts: nothing yet, that its strings share their core with others, that it is
+#: repeated, or no run but a mark that a core has several contents. The distance to the trigger stands above.
 NEW, SHARED, REPEATED, MARK = range(4)
 
 _random = np.random.default_rng(100)
@@ -88,12 +92,12 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """First and last string start, trigger hash and content hash of each phrase of the documents in ``data``."""
+    """First and last string start, trigger, and hashes of trigger and content of the phrases of all documents."""
     begins = np.concatenate(([0], ends[:-1]))
     counts = np.maximum(0, ends - begins - LENGTH + 1)
     starts = np.repeat(begins - np.concatenate(([0], np.cumsum(counts)[:-1])), counts) + np.arange(counts.sum())
     if not len(starts):
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     hashed = RollingHash(data)
     windows = hashed.windows(TRIGGER)
     # The position in the low half settles ties in favour of the leftmost window.
@@ -101,7 +105,7 @@ def phrases(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     trigger = (sliding_least(placed, LENGTH - TRIGGER + 1)[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.flatnonzero(np.diff(trigger, prepend=-1))
     first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
-    return first, last, windows[trigger[new]], hashed.of(first, last + LENGTH)
+    return first, last, trigger[new], windows[trigger[new]], hashed.of(first, last + LENGTH)
 
 
 def _joined(owner: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -126,82 +130,126 @@ def _slice(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa
 RUNS = "part long, content long, doc long, first int, last int, state int"
 
 
-def _runs(columns: list[tuple]) -> pa.RecordBatch:
+def _batch(columns: list[tuple]) -> pa.RecordBatch:
+    """One batch of several groups of ``RUNS`` columns."""
     whole = [np.concatenate(c) for c in zip(*columns, strict=True)]
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(whole, kinds, strict=True)],
-        names=["part", "content", "doc", "first", "last", "state"],
-    )
+    arrays = [pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(whole, kinds, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, ["part", "content", "doc", "first", "last", "state"])
+
+
+def _known(doc: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple:
+    """Rows for runs that are surely repeated. Each has a part of its own, so nothing is compared with it."""
+    doc, first, last = _joined(doc, first, last)
+    part = _mixed(_mixed(doc.view(np.uint64)) + first.astype(np.uint64))
+    return _signed(part), np.ones(len(doc), np.int64), doc, first, last, np.full(len(doc), REPEATED)
+
 
+def _distinct(
+    core: np.ndarray, content: np.ndarray, doc: np.ndarray, first: np.ndarray, last: np.ndarray, trigger: np.ndarray
+) -> list[tuple]:
+    """Rows for runs of which all strings hold ``core``: one for each content of this slice, and those that repeat one.
 
-def _rows(part: np.ndarray, content: np.ndarray, doc: np.ndarray, first: np.ndarray, last: np.ndarray, state: object) -> tuple:
-    return part, content, doc, first, last, np.broadcast_to(state, len(doc))
+    ``trigger`` is the distance of the trigger from the run's start. A core with several contents here is
+    spread by content, so that a very frequent one does not go to one task; a mark under the core tells the other slices.
+    """
+    _, earliest, same = np.unique(content ^ _mixed(core), return_index=True, return_inverse=True)
+    repeated = (doc != doc[earliest][same]) | (first != first[earliest][same])
+    core, content = core[earliest], content[earliest]
+    _, kind, times = np.unique(core, return_inverse=True, return_counts=True)
+    shared = times[kind] > 1
+    spread = np.where(shared, _mixed(core ^ content), core)
+    marks = _signed(np.unique(core[shared]))
+    none = np.zeros(len(marks), np.int64)
+    state = np.where(shared, SHARED, NEW) + 4 * trigger[earliest]
+    return [
+        (_signed(spread), _signed(content), doc[earliest], first[earliest], last[earliest], state),
+        (marks, none, none, none, none, np.full(len(marks), MARK)),
+        _known(doc[repeated], first[repeated], last[repeated]),
+    ]
 
 
 def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Phrases of whole documents: one row for each that is distinct in its slice, and runs of repeats."""
+    """The phrases of whole documents."""
     for piece in slices(batches, 1, PARSED_BYTES):
         keys, data, ends, _ = _slice(piece)
-        first, last, trigger, content = phrases(data, ends)
+        first, last, trigger, core, content = phrases(data, ends)
         row = np.searchsorted(ends, first, "right")
-        doc, begin = keys[row], np.concatenate(([0], ends))[row]
-        first, last = first - begin, last - begin
-        _, earliest, same = np.unique(content ^ _mixed(trigger), return_index=True, return_inverse=True)
-        repeated = (doc != doc[earliest][same]) | (first != first[earliest][same])
-        known = _joined(doc[repeated], first[repeated], last[repeated])
-        _, kind, times = np.unique(trigger[earliest], return_inverse=True, return_counts=True)
-        shared = times[kind] > 1
-        # A trigger with several phrases in this slice is spread by phrase; one mark under the trigger itself tells the others.
-        spread = np.where(shared, _mixed(trigger[earliest] ^ content[earliest]), trigger[earliest])
-        marks = np.unique(trigger[earliest][shared])
-        none = np.zeros(len(marks), np.int64)
-        yield _runs([
-            _rows(_signed(spread), _signed(content[earliest]), doc[earliest], first[earliest], last[earliest],
-                  np.where(shared, SHARED, NEW)),
-            _rows(_signed(_mixed(known[0].view(np.uint64)) + known[1].view(np.uint64)), known[1], *known, REPEATED),
-            _rows(_signed(marks), none, none, none, none, MARK),
-        ])
+        begin = np.concatenate(([0], ends))[row]
+        yield _batch(_distinct(core, content, keys[row], first - begin, last - begin, trigger - first))
+
+
+def _open_runs(keys: np.ndarray, runs: pa.ListArray) -> tuple[np.ndarray, ...]:
+    """Row, first and last start, and trigger of the runs to compare; then the rows of those known to be repeated."""
+    row = np.repeat(np.arange(len(keys)), runs.value_lengths().fill_null(0).to_numpy())
+    first, last, state = (runs.flatten().field(i).to_numpy().astype(np.int64) for i in range(3))
+    order = np.lexsort((first, row))
+    row, first, last, state = row[order], first[order], last[order], state[order]
+    known = state % 4 == REPEATED
+    rest = ~known
+    return row[rest], first[rest], last[rest], first[rest] + state[rest] // 4, _known(keys[row[known]], first[known], last[known])
+
+
+def split_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut open phrases into blocks of ``BLOCK`` string starts, counted from the trigger and so alike in all copies."""
+    for piece in slices(batches, 1, PARSED_BYTES):
+        keys, data, ends, part = _slice(piece)
+        row, first, last, trigger, known = _open_runs(keys, part.column(2))
+        low = (first - trigger) // BLOCK
+        counts = (last - trigger) // BLOCK - low + 1
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        row, first, last, trigger, low = (np.repeat(x, counts) for x in (row, first, last, trigger, low))
+        start = trigger + BLOCK * (low + within)
+        begin, size = np.concatenate(([0], ends))[row], np.diff(ends, prepend=0)[row]
+        whole = (start >= 0) & (start + BLOCK - 1 + LENGTH <= size)
+        hashed = RollingHash(data)
+        core = hashed.of(begin + start + BLOCK - 1, begin + start + LENGTH)
+        # A block that its document cuts short is compared string by string; its content is like no other.
+        content = _mixed(_mixed(keys[row].view(np.uint64)) ^ start.astype(np.uint64))
+        content[whole] = hashed.of((begin + start)[whole], (begin + start)[whole] + BLOCK - 1 + LENGTH)
+        first = np.where(whole, start, np.maximum(first, start))
+        last = np.where(whole, start + BLOCK - 1, np.minimum(last, start + BLOCK - 1))
+        found = _distinct(core, content, keys[row], first, last, np.zeros(len(row), np.int64))
+        yield _batch([*found, known])
 
 
 def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of the open phrases of each slice; one row for each distinct string, and runs of repeats."""
+    """Sort the suffixes that start in open runs of a slice; one row for each distinct string, and the repeats."""
     for piece in slices(batches, 1, SORTED_BYTES):
         keys, data, ends, part = _slice(piece)
-        lists = part.column(2)
-        runs = lists.flatten()
-        if not len(runs):
-            continue
-        row = np.repeat(np.arange(len(keys)), lists.value_lengths().fill_null(0).to_numpy())
-        first, last = (runs.field(i).to_numpy().astype(np.int64) for i in (0, 1))
-        order = np.lexsort((first, row))
-        row, first, last = row[order], first[order], last[order]
+        row, first, last, _, known = _open_runs(keys, part.column(2))
         counts = last - first + 1
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        row, start = np.repeat(row, counts), np.repeat(first, counts) + within
-        strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[np.concatenate(([0], ends))[row] + start]
+        begin = np.concatenate(([0], ends))
+        at = np.unique(np.repeat(begin[row] + first, counts) + within)
+        if not len(at):
+            yield _batch([known])
+            continue
+        row = np.searchsorted(ends, at, "right")
+        doc, start = keys[row], at - begin[row]
+        strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
         suffixes = np.argsort(strings.view(f"S{LENGTH}").ravel(), kind="stable")
         ordered = strings[suffixes]
         new = np.append(True, (ordered[1:] != ordered[:-1]).any(axis=1))
         earliest = suffixes[np.flatnonzero(new)][np.cumsum(new) - 1]
-        doc = keys[row]
         repeated = np.zeros(len(start), bool)
         repeated[suffixes] = (doc[suffixes] != doc[earliest]) | (start[suffixes] != start[earliest])
-        known = _joined(doc[repeated], start[repeated], start[repeated])
         distinct = np.sort(suffixes[new])
         words = np.zeros((len(distinct), 8 * _WORDS.shape[1]), np.uint8)
         words[:, :LENGTH] = strings[distinct]
         hashes = [_signed(_mixed((_mixed(words.view(np.uint64)) * w).sum(axis=1, dtype=np.uint64))) for w in _WORDS]
-        yield _runs([
-            _rows(*hashes, doc[distinct], start[distinct], start[distinct], NEW),
-            _rows(_signed(_mixed(known[0].view(np.uint64)) + known[1].view(np.uint64)), known[1], *known, REPEATED),
+        there = start[distinct]
+        yield _batch([
+            (*hashes, doc[distinct], there, there, np.full(len(there), NEW)),
+            _known(doc[repeated], start[repeated], start[repeated]),
+            known,
         ])
 
 
 def _is_repeat() -> Column:
     """Whether an earlier run has the same content; the order is that of documents, then positions."""
     same = Window.partitionBy("part", "content").orderBy("doc", "first")
-    return (F.col("state") == REPEATED) | (F.first("doc").over(same) < F.col("doc")) | (
+    return (F.col("state") % 4 == REPEATED) | (F.first("doc").over(same) < F.col("doc")) | (
         F.first("first").over(same) < F.col("first")
     )
 
@@ -221,22 +269,29 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
         F.coalesce(F.col(key).cast("long"), F.lit(least)).alias("doc"),
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"),
     )
-    group = Window.partitionBy("part").orderBy("content", "doc", "first")
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compared = (
-        texts.mapInArrow(parse, RUNS)
-        .withColumn("repeated", _is_repeat())
-        .withColumn("shared", (F.col("state") == SHARED) | (F.min("content").over(whole) < F.max("content").over(whole)))
-        .where((F.col("state") != MARK) & (F.col("repeated") | F.col("shared")))
-    )
-    compared = written(compared.select("doc", "first", "last", "repeated"), "phrases")
-    run = F.struct("first", "last")
-    open_runs = compared.where("not repeated").groupBy("doc").agg(F.collect_list(run).alias("runs"))
-    strings = texts.join(open_runs, "doc", "left").mapInArrow(sort_suffixes, RUNS)
-    strings = strings.withColumn("repeated", _is_repeat()).where("repeated").select("doc", "first", "last")
-    repeats = compared.where("repeated").select("doc", "first", "last").unionByName(strings)
-    repeats = repeats.groupBy("doc").agg(F.collect_list(run).alias("runs"))
-    found = texts.join(repeats, "doc", "left").mapInArrow(
+    run = F.struct("first", "last", "state")
+
+    def compare(runs: DataFrame) -> DataFrame:
+        """Runs that are repeated, and those whose strings may still be."""
+        group = Window.partitionBy("part").orderBy("content", "doc", "first")
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        shared = (F.col("state") % 4 == SHARED) | (F.min("content").over(whole) < F.max("content").over(whole))
+        return (
+            runs.withColumn("repeated", _is_repeat())
+            .withColumn("shared", shared)
+            .where((F.col("state") % 4 != MARK) & (F.col("repeated") | F.col("shared")))
+            .select("doc", "first", "last", F.when(F.col("repeated"), REPEATED).otherwise(F.col("state")).alias("state"))
+        )
+
+    def with_runs(runs: DataFrame) -> DataFrame:
+        # All three joins take the same texts by the same key, so Spark shuffles them once.
+        return texts.join(runs.groupBy("doc").agg(F.collect_list(run).alias("runs")), "doc", "left")
+
+    compared = written(compare(texts.mapInArrow(parse, RUNS)), "phrases")
+    blocks = compare(with_runs(compared).mapInArrow(split_phrases, RUNS))
+    strings = with_runs(blocks).mapInArrow(sort_suffixes, RUNS)
+    repeats = strings.withColumn("repeated", _is_repeat()).where("repeated")
+    found = with_runs(repeats).mapInArrow(
         _cut, "doc long, n_bytes long, removed array<struct<first:long,end:long>>, kept binary"
     )
     kind = df.schema[key].dataType
