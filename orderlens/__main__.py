@@ -17,12 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.params import ReportParams
-from orderlens.plans import checks, landing, monitoring, reports, runs, snapshots, staging
+from orderlens.plans import checks, landing, monitoring, order_jobs, reports, runs, snapshots, staging
 from orderlens.session import build_session
-from orderlens.sources.files import read_csv_objects
+from orderlens.sources.files import list_objects, read_csv_objects
 from orderlens.streaming import feeds, watermark
 
-JOB_MODULES = (reports, checks, landing, monitoring, snapshots, staging, runs, feeds, watermark)
+JOB_MODULES = (reports, checks, landing, monitoring, snapshots, staging, order_jobs, runs, feeds, watermark)
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -70,6 +70,10 @@ def _parser() -> argparse.ArgumentParser:
     daily = sub.add_parser("daily-run", help="land, validate, report, export and publish")
     with_params(daily)
     daily.add_argument("--base", required=True, help="folder for runs and published reports")
+    daily.add_argument("--landing", help="prefix of dropped CSV objects (default: the csv_drops table)")
+
+    objects = sub.add_parser("objects", help="list the dropped CSV objects under a prefix")
+    objects.add_argument("--landing", required=True)
     return parser
 
 
@@ -85,11 +89,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
         else:
             result.show(50, truncate=False)
         return result
+    if args.command == "objects":
+        result = list_objects(spark, args.landing)
+        result.show(1000, truncate=False)
+        return result
+    drops = read_csv_objects(spark, args.landing) if args.landing else None
     if args.command == "load":
-        drops = read_csv_objects(spark, args.landing) if args.landing else None
         result = runs.extract_load(spark, args.root, args.base, drops)
     else:
-        result = runs.daily_report(spark, args.root, args.base, params)
+        result = runs.daily_report(spark, args.root, args.base, params, drops=drops)
     result.show(truncate=False)
     return result
 

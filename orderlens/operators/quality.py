@@ -168,20 +168,24 @@ def _known(keys: DataFrame, key: str, flag: str) -> DataFrame:
 def order_rule_counts(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Null and reference violations of current orders, from one pass over them.
 
-    Each order is flagged against the distinct product and customer keys, then a single
-    aggregate counts missing required values and orders whose non-null product or
-    customer is unknown.
+    Orders are first counted per product and per customer, so a hot one is a single row when
+    the keys are looked up.
     """
-    flagged = (
+    nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in ORDERS.required])
+    keys = [F.col("product_id"), F.col("customer_id")]
+    per_key = (
         orders.select(*ORDERS.required)
-        .join(_known(products, "product_id", "_known_product"), "product_id", "left")
-        .join(_known(customers, "customer_id", "_known_customer"), "customer_id", "left")
+        .groupingSets([[k] for k in keys], *keys)
+        .agg(F.grouping("customer_id").alias("_per_product"), F.count("*").alias("_orders"), nulls.alias("_nulls"))
     )
-    nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in ORDERS.required])
+    flagged = per_key.join(_known(products, "product_id", "_known_product"), "product_id", "left").join(
+        _known(customers, "customer_id", "_known_customer"), "customer_id", "left"
+    )
+    total = lambda column, rows: F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0))
     counts = flagged.agg(
-        nulls.alias("nulls"),
-        F.count_if(F.col("product_id").isNotNull() & F.col("_known_product").isNull()).alias("products"),
-        F.count_if(F.col("customer_id").isNotNull() & F.col("_known_customer").isNull()).alias("customers"),
+        total("_nulls", F.col("_per_product") == 1).alias("nulls"),
+        total("_orders", F.col("product_id").isNotNull() & F.col("_known_product").isNull()).alias("products"),
+        total("_orders", F.col("customer_id").isNotNull() & F.col("_known_customer").isNull()).alias("customers"),
     )
     return _stack(
         counts,

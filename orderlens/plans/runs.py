@@ -33,7 +33,16 @@ from orderlens.sources import csv_lines
 from orderlens.sources.tables import read_table
 
 FEED_TABLES = {"orders": "orders", "reviews": "reviews", "shipment_deliveries": "shipment_deliveries"}
-REPORT_NAMES = ("agg_public_holiday", "agg_shipments", "best_performing_product")
+_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+REPORT_SCHEMAS = {
+    "agg_public_holiday": "ingestion_date date, " + ", ".join(f"tt_order_hol_{month} int" for month in _MONTHS),
+    "agg_shipments": "ingestion_date date, tt_late_shipments int, tt_undelivered_items int",
+    "best_performing_product": (
+        "ingestion_date date, product_name string, most_ordered_day date, is_public_holiday boolean, tt_review_points int, "
+        "pct_one_star_review double, pct_two_star_review double, pct_three_star_review double, "
+        "pct_four_star_review double, pct_five_star_review double, pct_early_shipments double, pct_late_shipments double"
+    ),
+}
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -168,15 +177,18 @@ def daily_report(
     base: str,
     params: ReportParams | None = None,
     buckets: int | None = None,
+    drops: DataFrame | None = None,
 ) -> DataFrame:
     """The whole run into a new folder under ``base``; returns one row per report.
 
+    ``drops`` are the lines of the dropped CSV objects, by default those of the ``csv_drops`` table.
+
     ``buckets`` is the bucket count of the staged fact tables (the session's shuffle
     partition count by default).
     """
     p = params or DEFAULT_PARAMS
     run = new_run_dir(base, "daily")
-    extract_load_into(spark, root, f"{run}/load")
+    extract_load_into(spark, root, f"{run}/load", drops)
 
     # Both current fact tables are bucketed by order_id: every later shipment-to-order
     # join of the run reads matching buckets side by side instead of shuffling both sides.
@@ -203,7 +215,7 @@ def daily_report(
             staged_orders,
             staged_reviews,
             staged_ships,
-            read_table(spark, root, "customer_orders"),
+            staged_orders,
             dims,
             spark.read.parquet(f"{run}/load/quarantine"),
         ),
@@ -247,6 +259,9 @@ def daily_report(
         ],
     )
     result = _write(summary, f"{run}/summary")
+    # The catalog entries only served the joins above; the files belong to the run and stay.
+    for fact in ("customer_orders", "shipment_deliveries"):
+        spark.sql(f"DROP TABLE {table_prefix}_{fact}")
     write_marker(spark, run)
     return result
 
@@ -262,10 +277,8 @@ def latest_published_reports(spark: SparkSession, base: str) -> dict[str, DataFr
     if run is None:
         return None
     return {
-        name: spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("inferSchema", "true").csv(
-            f"{run}/{name}"
-        )
-        for name in REPORT_NAMES
+        name: spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(f"{run}/{name}")
+        for name, schema in REPORT_SCHEMAS.items()
     }
 
 

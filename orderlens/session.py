@@ -1,14 +1,12 @@
 """Spark session and shared storage locations.
 
 Jobs that cut lineage or keep streaming state write under the folder the cluster names in
-``spark.checkpoint.dir``. That folder is read from the session; a local default is only
-set when the session has none (as in tests and single-machine runs).
+``spark.checkpoint.dir``. Without that setting such jobs stop with an error that names it; all
+others run on any installation.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,27 +51,17 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only when none is set."""
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(
-        CHECKPOINT_CONF, None
-    )
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="orderlens-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared folder that the cluster names in ``spark.checkpoint.dir``, if it names one."""
+    return spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run's outputs."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique folder name under the shared checkpoint folder for one run's outputs."""
+    root = checkpoint_dir(spark)
+    if not root:
+        raise ValueError(f"this job writes intermediate tables: set {CHECKPOINT_CONF} to a folder that all executors share")
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

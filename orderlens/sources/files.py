@@ -29,9 +29,13 @@ def list_objects(spark: SparkSession, uri: str, pattern: str = "*.csv") -> DataF
     )
 
 
-def _relative_key(path: F.Column, uri: str) -> F.Column:
-    prefix = uri.rstrip("/").split("://", 1)[-1].lstrip("/") + "/"
-    return F.substring_index(path, prefix, -1)
+def _relative_key(spark: SparkSession, path: F.Column, uri: str) -> F.Column:
+    """The decoded path below the fully resolved ``uri``; ``path`` is URL-encoded, with plain plus signs."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    inside = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")
+    return F.substr(inside, F.lit(len(root.rstrip("/")) + 2))
 
 
 def read_csv_objects(spark: SparkSession, uri: str, pattern: str = "*.csv") -> DataFrame:
@@ -60,7 +64,7 @@ def read_csv_objects(spark: SparkSession, uri: str, pattern: str = "*.csv") -> D
         .select("_path", "_block", "_first_id", F.coalesce(F.sum("_lines").over(per_file), F.lit(0)).alias("_before"))
     )
     return lines.join(blocks, ["_path", "_block"]).select(
-        _relative_key(F.col("_path"), uri).alias("object_key"),
+        _relative_key(spark, F.col("_path"), uri).alias("object_key"),
         (F.col("_before") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_number"),
         "line",
     )

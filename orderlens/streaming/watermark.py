@@ -1,15 +1,13 @@
 """Daily order counts from a stream, with a lateness allowance and late rows set aside.
 
-Event time is the order date. After each micro-batch the watermark is the greatest order
-date seen so far minus ``allowance_days``; a day before the watermark is final. A row
-whose order date is already behind the watermark when it arrives is too late: it is
-written to a side table instead of being counted, so nothing is silently dropped.
-
-Spark's built-in watermark drops such rows without a trace, so this stream keeps its
-own: a one-row state per micro-batch (the greatest order date so far). Every output of
-micro-batch ``N`` goes to ``epoch=N`` folders with overwrite, and the state of batch ``N``
-is derived only from batch ``N``'s rows and the state of the batch before it, so a batch
-replayed after a failure reproduces exactly the same output.
+Each row is judged by its own landing day: it is too late when it landed more than
+``allowance_days`` after its order date. How the feed is cut into micro-batches therefore
+changes nothing, and a backfill finds the same late rows as a stream that ran all along. Rows without
+an order date are set aside, too. A day is final once the greatest landing day seen is more
+than the allowance after it, so an order dated far in the future finalises nothing.
+
+Every micro-batch ``N`` writes its rows to an ``epoch=N`` folder with overwrite, so a batch
+replayed after a failure leaves the same output. No state is kept.
 """
 
 from __future__ import annotations
@@ -18,8 +16,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from orderlens.functions.exprs import utc_date
 from orderlens.params import DEFAULT_PARAMS, ReportParams
 from orderlens.session import new_work_dir
 from orderlens.streaming.update_log import EPOCH, table_stream
@@ -32,66 +30,38 @@ class DailyOrdersWithWatermark:
         self.path = path.rstrip("/")
         self.allowance_days = allowance_days
 
-    def _state_before(self, spark: SparkSession, epoch_id: int) -> dt.date | None:
-        try:
-            states = spark.read.parquet(f"{self.path}/state")
-        except AnalysisException:
-            return None
-        row = states.where(F.col(EPOCH) < epoch_id).orderBy(F.col(EPOCH).desc()).limit(1).collect()
-        return row[0]["max_order_date"] if row else None
-
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """``foreachBatch`` sink: split the batch into on-time and too-late rows against the
-        watermark of the batches before it, then record the new greatest order date."""
-        spark = batch.sparkSession
-        seen = self._state_before(spark, epoch_id)
-        # The micro-batch feeds three writes; keep it for their duration.
-        rows = batch.select("order_id", "order_date", "ingested_at").where(F.col("order_date").isNotNull()).persist()
-        if seen is None:
-            too_late = F.lit(False)
-        else:
-            too_late = F.col("order_date") < F.lit(seen - dt.timedelta(days=self.allowance_days))
-        tagged = rows.withColumn("_too_late", too_late)
-        tagged.where(~F.col("_too_late")).select("order_date", "order_id").dropDuplicates().write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/on_time/{EPOCH}={epoch_id}")
-        tagged.where(F.col("_too_late")).drop("_too_late").write.mode("overwrite").parquet(
-            f"{self.path}/too_late/{EPOCH}={epoch_id}"
-        )
-        batch_max = rows.agg(F.max("order_date")).first()[0]
-        known = [d for d in (seen, batch_max) if d is not None]
-        latest = max(known) if known else None
-        spark.createDataFrame([(latest,)], "max_order_date date").write.mode("overwrite").parquet(
-            f"{self.path}/state/{EPOCH}={epoch_id}"
-        )
-        rows.unpersist()
+        """``foreachBatch`` sink: keep every row with its landing day and whether it is too late."""
+        landed = utc_date("ingested_at")
+        late = F.date_diff(landed, "order_date") > self.allowance_days
+        batch.select(
+            "order_id", "order_date", landed.alias("landed"), F.coalesce(late, F.lit(True)).alias("too_late")
+        ).write.mode("overwrite").parquet(f"{self.path}/rows/{EPOCH}={epoch_id}")
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """Every row received: order, order date, landing day and ``too_late``."""
+        return spark.read.parquet(f"{self.path}/rows").drop(EPOCH)
 
     def watermark(self, spark: SparkSession) -> dt.date | None:
-        """The current watermark: greatest order date seen minus the allowance."""
-        latest = self._state_before(spark, 2**62)
+        """Days before this one are final: the greatest landing day minus the allowance."""
+        latest = self.rows(spark).agg(F.max("landed")).first()[0]
         return None if latest is None else latest - dt.timedelta(days=self.allowance_days)
 
     def daily_counts(self, spark: SparkSession) -> DataFrame:
-        """Per order date: distinct on-time orders, too-late rows and whether the day is final."""
-        on_time = (
-            spark.read.parquet(f"{self.path}/on_time")
-            .select("order_date", "order_id")
-            .dropDuplicates()
-            .groupBy("order_date")
-            .agg(F.count(F.lit(1)).alias("orders"))
-        )
-        late = (
-            spark.read.parquet(f"{self.path}/too_late")
-            .groupBy("order_date")
-            .agg(F.count(F.lit(1)).alias("too_late_rows"))
-        )
+        """Per order date: distinct on-time orders, too-late rows and whether the day is final.
+
+        Rows without an order date are counted under a null date, which is never final.
+        """
         mark = self.watermark(spark)
-        finalized = F.col("order_date") < F.lit(mark) if mark is not None else F.lit(False)
-        return on_time.join(late, "order_date", "full").select(
-            "order_date",
-            F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-            F.coalesce("too_late_rows", F.lit(0)).cast("bigint").alias("too_late_rows"),
-            finalized.alias("finalized"),
+        final = F.coalesce(F.col("order_date") < F.lit(mark), F.lit(False))
+        return (
+            self.rows(spark)
+            .groupBy("order_date")
+            .agg(
+                F.count_distinct(F.when(~F.col("too_late"), F.col("order_id"))).alias("orders"),
+                F.count_if("too_late").alias("too_late_rows"),
+            )
+            .withColumn("finalized", final)
         )
 
 

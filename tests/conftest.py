@@ -30,9 +30,10 @@ SOURCE_TABLES = (
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
-        "orderlens-tests", master="local[4]", shuffle_partitions=8, extra_conf={"spark.driver.memory": "4g"}
+        "orderlens-tests", master="local[4]", shuffle_partitions=8, extra_conf={
+            "spark.driver.memory": "4g", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
     )
     yield session
 

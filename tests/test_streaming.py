@@ -110,37 +110,32 @@ def test_job_resumes_from_its_work_folder(spark, data_dir, tmp_path):
     assert sum(r.rows for r in first) == read_table(spark, root, "customer_orders").count()
 
 
-def test_watermarked_daily_counts_match_a_replay(spark, data_dir, tmp_path):
+def test_watermarked_daily_counts_do_not_depend_on_batches(spark, data_dir, tmp_path):
     import datetime as dt
 
     from orderlens.streaming.watermark import DailyOrdersWithWatermark, process_daily_orders_with_watermark
 
     orders = read_table(spark, f"{data_dir}/odd", "customer_orders")
-    # Land the feed in ingestion order, one landing day per file, so late rows exist.
-    by_day = orders.withColumn("_day", F.to_date("ingested_at"))
-    days = [r._day for r in by_day.select("_day").distinct().orderBy("_day").collect()]
-    groups = [days[i : i + 120] for i in range(0, len(days), 120)]
-    landing = str(tmp_path / "landing")
-    allowance = 7
-    seen = None
-    expected_on_time, expected_late = set(), 0
-    for i, group in enumerate(groups):
-        piece = by_day.where(F.col("_day").isin(group)).drop("_day")
-        rows = [r for r in piece.select("order_id", "order_date").collect() if r.order_date is not None]
-        mark = None if seen is None else seen - dt.timedelta(days=allowance)
-        expected_on_time |= {(r.order_date, r.order_id) for r in rows if mark is None or r.order_date >= mark}
-        expected_late += sum(1 for r in rows if mark is not None and r.order_date < mark)
-        seen = max([d for d in [seen] + [r.order_date for r in rows] if d is not None])
-        piece.coalesce(1).write.parquet(f"{landing}/piece={i:03d}")
-
-    sink = DailyOrdersWithWatermark(str(tmp_path / "out"), allowance)
-    stream = feed_stream(spark, landing, orders.schema, max_files_per_trigger=1)
-    process_daily_orders_with_watermark(stream.drop("piece"), sink, str(tmp_path / "cp"))
-    counts = sink.daily_counts(spark).collect()
-    assert sum(r.orders for r in counts) == len(expected_on_time)
-    assert sum(r.too_late_rows for r in counts) == expected_late
-    assert expected_late > 0
-    assert sink.watermark(spark) == seen - dt.timedelta(days=allowance)
+    rows = [(r.order_id, r.order_date, r.ingested_at.date()) for r in orders.collect()]
+    late = lambda r: r[1] is None or (r[2] - r[1]).days > 7
+    expected = {}
+    for r in rows:
+        on_time, too_late = expected.setdefault(r[1], (set(), []))
+        (too_late.append if late(r) else on_time.add)(r[0])
+    mark = max(r[2] for r in rows) - dt.timedelta(days=7)
+    expected = {(d, len(a), len(b), d is not None and d < mark) for d, (a, b) in expected.items()}
+    assert sum(x[2] for x in expected) > 0
+
+    # One order dated far in the future, made up for the test, adds its own day and changes no other.
+    future = orders.limit(1).withColumn("order_date", F.lit(dt.date(2202, 1, 1)))
+    for name, pieces, feed in (("one", 1, orders), ("many", 5, orders), ("future", 3, future.unionByName(orders))):
+        feed.repartition(pieces).write.parquet(str(tmp_path / name / "landing"))
+        sink = DailyOrdersWithWatermark(str(tmp_path / name / "out"), 7)
+        stream = feed_stream(spark, str(tmp_path / name / "landing"), orders.schema, max_files_per_trigger=1)
+        process_daily_orders_with_watermark(stream, sink, str(tmp_path / name / "cp"))
+        found = {tuple(r) for r in sink.daily_counts(spark).collect()}
+        assert {r for r in found if r[0] != dt.date(2202, 1, 1)} == expected
+        assert sink.rows(spark).count() == feed.count()
 
 
 def test_compacted_log_reads_the_same_current_state(spark, data_dir, tmp_path):
