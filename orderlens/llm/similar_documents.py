@@ -112,6 +112,20 @@ def shared_parts(
     return np.concatenate(owners), np.concatenate(hashes)
 
 
+def connected(owner: np.ndarray, part: np.ndarray, n_owners: int, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least owner that each owner, and each part, is connected to; ``owner`` and ``part`` are pairs."""
+    leader = np.arange(n_owners)
+    while True:
+        met = np.full(n_parts, n_owners)
+        np.minimum.at(met, part, leader[owner])
+        lower = leader.copy()
+        np.minimum.at(lower, owner, met[part])
+        lower = lower[lower]
+        if (lower == leader).all():
+            return leader, met
+        leader = lower
+
+
 ROWS = "part long, node long, other long, size int"
 PART, PAIR = -1, -2
 
@@ -131,15 +145,17 @@ def _parse(batches: Iterator[pa.RecordBatch], words: int, similarity: int) -> It
         number[distinct] = np.arange(len(distinct))
         chosen = number[doc] >= 0
         owner, part = shared_parts(number[doc[chosen]], grams[chosen], sizes[distinct], similarity)
-        owner = node[distinct][owner]
-        part, first, same = np.unique(part, return_index=True, return_inverse=True)
-        pairs = np.unique(np.stack((owner, owner[first][same]))[:, owner != owner[first][same]], axis=1)
+        part, same = np.unique(part, return_inverse=True)
+        # Sets connected in this slice are one row for others: each part names the group's leader only.
+        leader, met = connected(owner, same, len(distinct), len(part))
+        led = np.flatnonzero(leader != np.arange(len(distinct)))
+        pairs = node[distinct[led]], node[distinct[leader[led]]]
         columns = (
             np.concatenate((_mixed(keys.view(np.uint64)), part, _mixed(pairs[0] ^ _mixed(pairs[1])))),
-            np.concatenate((node, owner[first], pairs[0])),
+            np.concatenate((node, node[distinct[met]], pairs[0])),
             np.concatenate((keys.view(np.uint64), np.zeros(len(part), np.uint64), pairs[1])),
         )
-        size = np.concatenate((sizes, np.full(len(part), PART), np.full(pairs.shape[1], PAIR)))
+        size = np.concatenate((sizes, np.full(len(part), PART), np.full(len(led), PAIR)))
         yield pa.RecordBatch.from_arrays(
             [*(pa.array(_signed(c)) for c in columns), pa.array(size.astype(np.int32))], ["part", "node", "other", "size"]
         )
