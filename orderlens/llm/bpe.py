@@ -29,8 +29,8 @@ from orderlens.llm.texts import map_texts, read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 #: Words whose encodings a Python worker keeps between slices before it starts afresh.
-KEPT_WORDS = 500_000
-KEPT_PAIRS = 2_000_000
+KEPT_WORDS = 900_000
+KEPT_PAIRS = 700_000
 
 #: Control characters that str.split() takes for white space though Unicode does not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")

@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from bisect import bisect_right, insort
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -40,7 +40,7 @@ STEPS = 600
 LEARNING_RATE = 0.5
 
 #: White-space-free chunks whose ids a Python worker keeps.
-KEPT_CHUNKS = 700_000
+KEPT_CHUNKS = 1_200_000
 
 
 class ChunkTokenizer:
