@@ -14,36 +14,41 @@ from orderlens.llm.bpe import tokenizer_json
 from orderlens.llm.texts import read_table, written
 
 
+def matched(docs: DataFrame, found: DataFrame, how: str = "inner", **values: F.Column) -> DataFrame:
+    """Join ``found`` by ``doc_id`` and replace some columns; ``found`` may have names that ``docs`` has, too."""
+    found = found.dropDuplicates(["doc_id"]).alias("found")
+    joined = docs.alias("docs").join(found, F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")), how)
+    return joined.select(*[values.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns])
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language: those without text or letters. ``lang`` becomes the predicted one."""
     found = written(language_id.identify(docs, language_id.train(docs)), "languages")
-    known = found.where(F.col("lang_pred") != language_id.UNKNOWN)
-    known = known.select("doc_id", F.col("lang_pred").alias("_lang"))
-    return docs.join(known, "doc_id").withColumn("lang", F.col("_lang")).select(docs.columns)
+    return matched(docs, found.where(F.col("lang_pred") != language_id.UNKNOWN), lang=F.col("found.lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its five-word shingles."""
     groups = similar_documents.similar_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id").select(docs.columns)
+    return matched(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents of which nothing is left."""
-    found = repeated_text.remove_repeats(docs)
     # A cut can fall inside a character; what is left of it goes, too.
-    cut = F.regexp_replace(F.call_function("make_valid_utf8", F.col("kept").cast("string")), "�", "")
-    cut = found.where((F.size("removed") > 0)).select("doc_id", cut.alias("_cut"))
-    text = F.coalesce("_cut", "text")
-    left = docs.join(cut, "doc_id", "left").withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-    return left.where(F.length(F.trim("text")) > 0).select(docs.columns)
+    text = F.regexp_replace(F.call_function("make_valid_utf8", F.col("kept").cast("string")), "\ufffd", "")
+    cut = repeated_text.remove_repeats(docs).where(F.size("removed") > 0).select("doc_id", text.alias("text"))
+    text = F.coalesce("found.text", "docs.text")
+    left = matched(docs, cut, "left", text=text, n_chars=F.length(text).cast("long"))
+    return left.where(F.length(F.trim("text")) > 0)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    found = personal_data.find_personal_data(docs, personal_data.train(docs))
-    redacted = personal_data.redact(found).withColumn("n_chars", F.length("text").cast("long"))
-    return redacted.select(docs.columns)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
+    redacted = personal_data.redact(personal_data.find_personal_data(rows, personal_data.train(docs)))
+    values = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return redacted.select(*[values.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -154,7 +154,16 @@ def fractional_cover(counts: np.ndarray, sizes: np.ndarray, room: int, steps: in
 
 
 def sequence_patterns(histogram: dict[int, int], room: int = SEQUENCE_TOKENS) -> list[tuple[int, list[int]]]:
-    """``(copies, lengths)`` of sequences that hold exactly the pieces of the histogram."""
+    """``(copies, lengths)`` of sequences that hold exactly the pieces of the histogram.
+
+    With few pieces, rounding can cost more than the program gains; best fit alone is taken if it needs fewer.
+    """
+    plans = [fill(histogram, room, planned) for planned in (True, False)]
+    return min(plans, key=lambda patterns: sum(copies for copies, _ in patterns))
+
+
+def fill(histogram: dict[int, int], room: int, planned: bool) -> list[tuple[int, list[int]]]:
+    """Patterns from the rounded linear program if ``planned``, and from best fit for the rest."""
     left = Counter({size: n for size, n in histogram.items() if n > 0})
     patterns = [(left.pop(room), [room])] if left.get(room) else []
     lengths = sorted(left)
@@ -187,7 +196,7 @@ def sequence_patterns(histogram: dict[int, int], room: int = SEQUENCE_TOKENS) ->
         patterns.append((copies, sorted(chosen.elements(), reverse=True)))
         return copies
 
-    if len(lengths) > 1:
+    if planned and len(lengths) > 1:
         unit = -(-room // CLASSES)
         classes = Counter()
         for size, n in left.items():

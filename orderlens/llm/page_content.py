@@ -133,18 +133,21 @@ class ContentModel:
     """Log potentials of features and of parent-child pairs, from counts by label."""
 
     def __init__(self, counts: dict[tuple[str, int], float]) -> None:
-        total = Counter(counts)
-        for tag in BOILERPLATE_TAGS:
-            total[f"tag={tag}", 0] += KNOWN_WEIGHT
-        for tag in CONTENT_TAGS:
-            total[f"tag={tag}", 1] += KNOWN_WEIGHT
-        for hint in HINTS:
-            total[f"hint={hint}", 0] += KNOWN_WEIGHT
+        known = {f"tag={tag}": 0 for tag in BOILERPLATE_TAGS} | {f"hint={hint}": 0 for hint in HINTS}
+        known |= {f"tag={tag}": 1 for tag in CONTENT_TAGS}
+        total, kinds = Counter(counts), Counter()
+        for (feature, label), n in counts.items():
+            kinds[feature.split("=")[0], label] += n
+
+        def value(feature: str, label: int) -> float:
+            prior = KNOWN_WEIGHT if known.get(feature) == label else 0.0
+            seen = kinds[feature.split("=")[0], label] + (KNOWN_WEIGHT if feature in known else 0.0)
+            return math.log((total[feature, label] + prior + SMOOTHING) / (seen + 1))
+
         for parent in (0, 1):  # before any page is seen, children are like their parent
             total[f"parent={parent}", parent] += KNOWN_WEIGHT
-        nodes = [sum(v for (f, y), v in total.items() if y == label and f.startswith("tag=")) for label in (0, 1)]
-        value = lambda f, y: math.log((total[f, y] + SMOOTHING) / (nodes[y] + 1))
-        self.features = {f: (value(f, 0), value(f, 1)) for f, _ in list(total) if not f.startswith("parent=")}
+        features = {f for f, _ in counts if not f.startswith("parent=")} | set(known)
+        self.features = {f: (value(f, 0), value(f, 1)) for f in features}
         self.pairs = []
         for parent in (0, 1):
             row = [total[f"parent={parent}", y] + SMOOTHING for y in (0, 1)]
