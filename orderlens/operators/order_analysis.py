@@ -92,20 +92,30 @@ def holiday_order_uplift(
     )
 
 
-def apply_dropped_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Current orders, each replaced by its newest accepted line of a dropped object if there is one.
+def apply_dropped_lines(rows: DataFrame, lines: DataFrame, key: str) -> DataFrame:
+    """Current ``rows``, each replaced by the newest accepted line of a dropped object with its ``key`` if there is one.
 
-    ``lines`` are typed rows with ``object_key`` and ``line_number``, whose greatest pair is the newest. ``orders``
+    ``lines`` are typed rows with ``object_key`` and ``line_number``, whose greatest pair is the newest. ``rows``
     may already carry lines that were applied before, so objects can be applied in any order and repeatedly.
     """
-    columns = ["order_id", "customer_id", "order_date", "product_id", "unit_price", "quantity", "amount"]
     source = ["object_key", "line_number"]
-    if "object_key" not in orders.columns:
-        orders = orders.withColumn("object_key", F.lit(None).cast("string")).withColumn(
+    columns = [c for c in lines.columns if c not in (key, *source)]
+    if "object_key" not in rows.columns:
+        rows = rows.withColumn("object_key", F.lit(None).cast("string")).withColumn(
             "line_number", F.lit(None).cast("bigint")
         )
-    both = orders.select(*columns, *source).unionByName(lines.select(*columns, *source))
+    both = rows.select(key, *columns, *source).unionByName(lines.select(key, *columns, *source))
     # A feed row has no object and sorts before all lines.
     newest = F.struct(F.coalesce("object_key", F.lit("")), F.coalesce("line_number", F.lit(-1)))
-    row = F.struct(*columns[1:], *source)
-    return both.groupBy("order_id").agg(F.max_by(row, newest).alias("row")).select("order_id", "row.*")
+    row = F.struct(*columns, *source)
+    return both.groupBy(key).agg(F.max_by(row, newest).alias("row")).select(key, "row.*")
+
+
+def apply_dropped_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Current orders after the accepted order lines of dropped objects."""
+    return apply_dropped_lines(orders, lines, "order_id")
+
+
+def apply_dropped_shipments(shipments: DataFrame, lines: DataFrame) -> DataFrame:
+    """Current shipments after the accepted shipment lines of dropped objects."""
+    return apply_dropped_lines(shipments, lines, "shipment_id")

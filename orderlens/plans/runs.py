@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from orderlens.contracts import DIMENSION_KEYS
 from orderlens.operators import holidays, products, quality, shipments
 from orderlens.operators.current import current_orders, current_shipments
+from orderlens.operators.order_analysis import apply_dropped_orders, apply_dropped_shipments
 from orderlens.params import DEFAULT_PARAMS, ReportParams
 from orderlens.plans.snapshots import snapshot_dimensions
 from orderlens.session import new_work_dir
@@ -179,7 +180,43 @@ def daily_report(
     buckets: int | None = None,
     drops: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole run into a new folder under ``base``; returns one row per report.
+    """The whole run into a new folder under ``base``; returns one row per report."""
+    return _run_reports(spark, root, base, params, buckets, drops)[0]
+
+
+def report_from_drops(
+    spark: SparkSession,
+    root: str,
+    base: str,
+    params: ReportParams | None = None,
+    drops: DataFrame | None = None,
+) -> DataFrame:
+    """The whole run over the facts as the dropped CSV objects leave them; returns the three reports side by side.
+
+    Accepted order and shipment lines replace the row of their key, and each accepted review line adds a review.
+    Always one row, whether or not the run published; without a rated product its columns are null.
+    """
+    p = params or DEFAULT_PARAMS
+    # One run date for all reports, also when the run passes midnight.
+    p = p.with_(ingestion_date=p.ingestion_date or spark.sql("SELECT current_date()").first()[0])
+    _, reports = _run_reports(spark, root, base, p, drops=drops, apply_drops=True)
+    return (
+        reports["agg_public_holiday"]
+        .join(reports["agg_shipments"], "ingestion_date")
+        .join(reports["best_performing_product"], "ingestion_date", "left")
+    )
+
+
+def _run_reports(
+    spark: SparkSession,
+    root: str,
+    base: str,
+    params: ReportParams | None = None,
+    buckets: int | None = None,
+    drops: DataFrame | None = None,
+    apply_drops: bool = False,
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The run's summary and its written reports; with ``apply_drops`` the landed lines update the facts first.
 
     ``drops`` are the lines of the dropped CSV objects, by default those of the ``csv_drops`` table.
 
@@ -196,18 +233,26 @@ def daily_report(
     table_prefix = "orderlens_" + re.sub(r"[^0-9A-Za-z]", "_", run.rsplit("/", 1)[-1])
     # The order merge already hash-partitions by order_id into the shuffle partition count.
     merged_by_order = buckets == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    orders = current_orders(read_table(spark, root, "customer_orders"))
+    ships = current_shipments(read_table(spark, root, "shipment_deliveries"))
+    # Reviews have no key to merge and are the largest table, so they are not copied; the
+    # one DataFrame below fixes its file listing for every step of the run.
+    staged_reviews = read_table(spark, root, "product_reviews")
+    if apply_drops:
+        landed = {feed: spark.read.parquet(f"{run}/load/staging/{table}") for feed, table in FEED_TABLES.items()}
+        orders = apply_dropped_orders(orders, landed["orders"])
+        ships = apply_dropped_shipments(ships, landed["shipment_deliveries"])
+        review = ["review", "product_id"]
+        staged_reviews = staged_reviews.select(*review).unionByName(landed["reviews"].select(*review))
     staged_orders = _write_bucketed(
-        current_orders(read_table(spark, root, "customer_orders")),
+        orders,
         f"{run}/staging/customer_orders", f"{table_prefix}_customer_orders", "order_id", buckets,
         partitioned_by_key=merged_by_order,
     )
     staged_ships = _write_bucketed(
-        current_shipments(read_table(spark, root, "shipment_deliveries")),
+        ships,
         f"{run}/staging/shipment_deliveries", f"{table_prefix}_shipment_deliveries", "order_id", buckets,
     )
-    # Reviews have no key to merge and are the largest table, so they are not copied; the
-    # one DataFrame below fixes its file listing for every step of the run.
-    staged_reviews = read_table(spark, root, "product_reviews")
     dims = {name: spark.read.parquet(f"{run}/load/staging/{name}") for name in DIMENSION_KEYS}
 
     gate = _write(
@@ -263,7 +308,7 @@ def daily_report(
     for fact in ("customer_orders", "shipment_deliveries"):
         spark.sql(f"DROP TABLE {table_prefix}_{fact}")
     write_marker(spark, run)
-    return result
+    return result, reports
 
 
 def published_base(base: str) -> str:
@@ -285,3 +330,8 @@ def latest_published_reports(spark: SparkSession, base: str) -> dict[str, DataFr
 def run_daily_report_run(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """The project's whole daily run over the tables of ``root``, in a fresh folder."""
     return daily_report(spark, root, new_work_dir(spark, "daily-run"), params)
+
+
+def run_report_run_from_csv_drops(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """The three reports after the dropped CSV objects have updated the facts, in one row."""
+    return report_from_drops(spark, root, new_work_dir(spark, "drops-run"), params)

@@ -304,3 +304,29 @@ def test_winner_without_orders_has_null_order_measures(spark, tmp_path):
     assert row.most_ordered_day is None and row.is_public_holiday is None
     assert row.pct_late_shipments is None and row.pct_early_shipments is None
     assert not _published(spark, root, tmp_path)
+
+
+def test_dropped_lines_update_the_facts_before_the_reports(spark, tmp_path):
+    # Bolt gets 58 reviews, order 8 moves to a holiday, a shipment of order 5 arrives; two lines are broken.
+    lines = [("reviews_data/reviews-1.csv", n, "5,2" if n > 1 else "stars,product") for n in range(1, 60)]
+    lines += [
+        ("reviews_data/reviews-1.csv", 60, "x,1"),
+        ("orders_data/orders-1.csv", 1, "order"),
+        ("orders_data/orders-1.csv", 2, "8,2,2022-01-03,1,10,9,90"),
+        ("orders_data/orders-1.csv", 3, "5,2,2022-02-30,1,10,9,90"),
+        ("shipments_data/shipment_deliveries-1.csv", 1, "shipment"),
+        ("shipments_data/shipment_deliveries-1.csv", 2, "10,5,2022-08-23,2022-08-24"),
+    ]
+    root = _variant(spark, tmp_path, csv_drops=lambda rows: rows + lines + lines[:2])
+    base = str(tmp_path / "runs")
+    (row,) = runs.report_from_drops(spark, root, base, PARAMS).collect()
+    assert (row.product_name, row.tt_review_points, row.pct_five_star_review) == ("bolt", 61, 95.08)
+    assert (row.tt_order_hol_jan, row.tt_undelivered_items) == (2, 1)
+    assert runs.latest_published_reports(spark, base) is None  # broken lines block publishing
+    assert runs.report_from_drops(spark, root, base, PARAMS).collect() == [row]
+
+
+def test_report_from_drops_without_a_rated_product(spark, tmp_path):
+    root = _variant(spark, tmp_path, product_reviews=lambda rows: [])
+    (row,) = runs.report_from_drops(spark, root, str(tmp_path / "runs"), PARAMS).collect()
+    assert row.product_name is None and row.tt_review_points is None and row.tt_undelivered_items == 2
