@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import order_analysis
-from orderlens.operators.current import current_orders, current_shipments
+from orderlens.operators.current import current_orders, current_shipments, latest_per_key
 from orderlens.params import DEFAULT_PARAMS, ReportParams
 from orderlens.session import new_work_dir
-from orderlens.sinks.commit import COMMITTED, latest_marked_run, new_run_dir, write_marker
+from orderlens.sinks.commit import committed_rows, new_version
 from orderlens.sources import csv_lines
 from orderlens.sources.tables import Tables
 
-STAGED_ORDERS = "orders"
+#: Tables kept up to date from dropped objects: their key and how their lines are read.
+STAGED = {"orders": ("order_id", csv_lines.load_orders), "shipments": ("shipment_id", csv_lines.load_shipments)}
 
 
 def run_order_fulfilment(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
@@ -34,33 +35,26 @@ def run_holiday_order_uplift(spark: SparkSession, root: str, params: ReportParam
     return order_analysis.holiday_order_uplift(current_orders(t.orders), t.dates, p.window_start, p.window_end)
 
 
-def committed_orders(spark: SparkSession, base: str) -> DataFrame | None:
-    """The newest committed version of the staged orders under ``base``; None before the first."""
-    version = latest_marked_run(spark, base, STAGED_ORDERS, COMMITTED)
-    return None if version is None else spark.read.parquet(f"{version}/rows")
+def upsert_dropped_lines(spark: SparkSession, base: str, feed: str, rows: DataFrame, drops: DataFrame) -> DataFrame:
+    """Apply the accepted lines of ``drops`` to the committed rows of ``feed`` (a key of ``STAGED``) under ``base``.
 
-
-def commit_orders(orders: DataFrame, base: str) -> DataFrame:
-    """Write a new version of the staged orders; readers see it only once it is complete."""
-    version = new_run_dir(base, STAGED_ORDERS)
-    orders.write.mode("errorifexists").parquet(f"{version}/rows")
-    write_marker(orders.sparkSession, version, COMMITTED)
-    return orders.sparkSession.read.parquet(f"{version}/rows")
-
-
-def upsert_dropped_orders(spark: SparkSession, base: str, feed: DataFrame, drops: DataFrame) -> DataFrame:
-    """Apply the accepted order lines of ``drops`` to the committed orders under ``base``.
-
-    The first call starts from the orders ``feed``. A failed call leaves the version before it in place, and applying
-    the same objects again changes nothing.
+    The first call starts from ``rows``, the table's own feed. A failed call leaves the version before it in place, and
+    applying the same objects again changes nothing.
     """
-    before = committed_orders(spark, base)
+    key, load = STAGED[feed]
+    before = committed_rows(spark, base, feed)
     if before is None:
-        before = commit_orders(order_analysis.apply_dropped_orders(current_orders(feed), csv_lines.load_orders(drops.limit(0))), base)
-    return commit_orders(order_analysis.apply_dropped_orders(before, csv_lines.load_orders(drops)), base)
+        before = latest_per_key(rows, key)
+    return new_version(spark, base, feed).commit(order_analysis.apply_dropped_lines(before, load(drops), key))
 
 
 def run_apply_dropped_orders(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Current orders after the accepted lines of the dropped order objects."""
     t = Tables(spark, root)
-    return upsert_dropped_orders(spark, new_work_dir(spark, "staged-orders"), t.orders, t.csv_drops)
+    return upsert_dropped_lines(spark, new_work_dir(spark, "staged-orders"), "orders", t.orders, t.csv_drops)
+
+
+def run_apply_dropped_shipments(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
+    """Current shipments after the accepted lines of the dropped shipment objects."""
+    t = Tables(spark, root)
+    return upsert_dropped_lines(spark, new_work_dir(spark, "staged-shipments"), "shipments", t.shipments, t.csv_drops)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 COMPLETED = "_COMPLETED"
 COMMITTED = "_COMMITTED"
@@ -54,3 +54,32 @@ def latest_marked_run(spark: SparkSession, base: str, label: str, marker: str =
         if run.rsplit("/", 1)[-1].startswith(f"{label}-") and has_marker(spark, run, marker):
             return run
     return None
+
+
+class Version:
+    """A new version of a kept table: working tables can be written beside it, and readers see it once it is committed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` into the version's folder and read it back, which cuts its lineage."""
+        df.write.mode("errorifexists").parquet(f"{self.path}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/{name}")
+
+    def commit(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's newest version."""
+        written = self.write(rows, "rows")
+        write_marker(self.spark, self.path, COMMITTED)
+        return written
+
+
+def new_version(spark: SparkSession, base: str, table: str) -> Version:
+    return Version(spark, new_run_dir(base, table))
+
+
+def committed_rows(spark: SparkSession, base: str, table: str) -> DataFrame | None:
+    """The newest committed version of ``table`` under ``base``; None before the first."""
+    version = latest_marked_run(spark, base, table, COMMITTED)
+    return None if version is None else spark.read.parquet(f"{version}/rows")

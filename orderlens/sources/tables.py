@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 FACT_TABLES = ("customer_orders", "product_reviews", "shipment_deliveries", "csv_drops")
 DIMENSION_TABLES = ("dim_customers", "dim_addresses", "dim_products", "dim_dates")
+LOG_TABLES = ("report_runs",)
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,7 +31,7 @@ class Tables:
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in FACT_TABLES or name in DIMENSION_TABLES:
+        if name in FACT_TABLES + DIMENSION_TABLES + LOG_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from orderlens.operators import order_analysis, quality
 from orderlens.plans import order_jobs
+from orderlens.sinks.commit import committed_rows
 from orderlens.sources.files import read_csv_objects
 
 D = dt.date
@@ -72,12 +73,23 @@ def test_dropped_orders_in_any_order_and_again(spark, tmp_path):
     expected = {(1, 6, "o/orders-1.csv", 10), (2, 1, None, None), (3, 7, "o/orders-2.csv", 2)}
     get = lambda df: {(r.order_id, r.quantity, r.object_key, r.line_number) for r in df.collect()}
     base = str(tmp_path / "together")
-    assert get(order_jobs.upsert_dropped_orders(spark, base, feed, drops)) == expected
-    assert get(order_jobs.upsert_dropped_orders(spark, base, feed, drops)) == expected
+    assert get(order_jobs.upsert_dropped_lines(spark, base, "orders", feed, drops)) == expected
+    assert get(order_jobs.upsert_dropped_lines(spark, base, "orders", feed, drops)) == expected
     apart = str(tmp_path / "apart")
     for key in ("o/orders-2.csv", "o/orders-1.csv"):
-        order_jobs.upsert_dropped_orders(spark, apart, feed, drops.where(f"object_key = '{key}'"))
-    assert get(order_jobs.committed_orders(spark, apart)) == expected
+        order_jobs.upsert_dropped_lines(spark, apart, "orders", feed, drops.where(f"object_key = '{key}'"))
+    assert get(committed_rows(spark, apart, "orders")) == expected
+
+
+def test_dropped_shipments_replace_their_row(spark, tmp_path):
+    day = dt.date(2022, 1, 3)
+    rows = [(1, 1, day, None, dt.datetime(2022, 1, 3)), (1, 1, None, None, dt.datetime(2022, 1, 2)), (2, 1, None, None, dt.datetime(2022, 1, 2))]
+    feed = spark.createDataFrame(rows, "shipment_id bigint, order_id bigint, shipment_date date, delivery_date date, ingested_at timestamp")
+    lines = [("s/shipment_deliveries-1.csv", 1, "head"), ("s/shipment_deliveries-1.csv", 2, "2,1,2022-01-03,2022-01-04")]
+    drops = spark.createDataFrame(lines, "object_key string, line_number bigint, line string")
+    for _ in range(2):
+        found = order_jobs.upsert_dropped_lines(spark, str(tmp_path), "shipments", feed, drops).collect()
+        assert {(r.shipment_id, r.shipment_date, r.delivery_date) for r in found} == {(1, day, None), (2, day, dt.date(2022, 1, 4))}
 
 
 def test_object_keys_keep_their_whole_names(spark, tmp_path):
