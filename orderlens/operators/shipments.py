@@ -104,6 +104,23 @@ def agg_shipments(
     )
 
 
+def shipment_report(
+    late: DataFrame, undelivered: DataFrame, late_days: int, overdue_days: int, ingestion_date: dt.date | None = None
+) -> DataFrame:
+    """``agg_shipments`` from written ``late_shipments`` and ``undelivered_shipments`` rows, without joining them again."""
+    stamp: Column = date_lit(ingestion_date) if ingestion_date is not None else F.current_date()
+    return (
+        late_shipment_count(late, late_days)
+        .unionByName(undelivered_order_count(undelivered, overdue_days), allowMissingColumns=True)
+        .agg(F.max("late_shipments").alias("late"), F.max("undelivered_orders").alias("overdue"))
+        .select(
+            stamp.alias("ingestion_date"),
+            checked_int("late", "tt_late_shipments").alias("tt_late_shipments"),
+            checked_int("overdue", "tt_undelivered_items").alias("tt_undelivered_items"),
+        )
+    )
+
+
 def orders_never_shipped(
     orders: DataFrame, shipment_feed: DataFrame, as_of: dt.date, overdue_days: int
 ) -> DataFrame:

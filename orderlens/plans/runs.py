@@ -267,14 +267,13 @@ def _run_reports(
         f"{run}/checks/validation_gate",
     )
 
-    _write(shipments.late_shipments(staged_ships, staged_orders), f"{run}/analytics/late_shipments")
-    _write(shipments.undelivered_shipments(staged_ships, staged_orders, p.as_of), f"{run}/analytics/undelivered_shipments")
-    reports = {
-        name: _write(df, f"{run}/analytics/{name}")
-        for name, df in build_reports(
-            spark, staged_orders, staged_reviews, staged_ships, dims["dim_products"], dims["dim_dates"], p
-        ).items()
-    }
+    late = _write(shipments.late_shipments(staged_ships, staged_orders), f"{run}/analytics/late_shipments")
+    undelivered = _write(
+        shipments.undelivered_shipments(staged_ships, staged_orders, p.as_of), f"{run}/analytics/undelivered_shipments"
+    )
+    built = build_reports(spark, staged_orders, staged_reviews, staged_ships, dims["dim_products"], dims["dim_dates"], p)
+    built["agg_shipments"] = shipments.shipment_report(late, undelivered, p.late_days, p.overdue_days, p.ingestion_date)
+    reports = {name: _write(df, f"{run}/analytics/{name}") for name, df in built.items()}
 
     health = reduce(
         DataFrame.unionByName,

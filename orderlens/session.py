@@ -1,6 +1,6 @@
 """Spark session and shared storage locations.
 
-Jobs that cut lineage or keep streaming state write under the folder the cluster names in
+Jobs that cut lineage or stream write under the folder the cluster names in
 ``spark.checkpoint.dir``. Without that setting such jobs stop with an error that names it; all
 others run on any installation.
 """
@@ -37,12 +37,6 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        # Streaming state (one entry per order or shipment) grows with the data: keep it
-        # in RocksDB, off the JVM heap and spillable, rather than in in-memory maps.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

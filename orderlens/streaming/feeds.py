@@ -1,126 +1,93 @@
 """Streaming versions of the feed merges and counters.
 
-Each query is a streaming aggregation in update mode, written through ``UpdateLog``.
-The ``stream_*`` functions build the streaming plan from a stream DataFrame; the
-``read_*`` functions turn the log into the final table; the ``run_*`` jobs stream a table
-under ``root`` to completion in a fresh folder under the shared checkpoint folder (or the
-given ``work_dir``, to resume an earlier run) and return the final table.
-
-Every aggregate here is order-insensitive (a latest-by-``ingested_at`` pick, or counts),
-so the final result is the same for any arrival order and batch split.
+Each job streams a table under ``root`` to completion through an ``UpdateLog``, in a fresh folder under the shared checkpoint
+folder (or the given ``work_dir``, to resume an earlier run), and returns the final table.
+
+What a log merges is either the latest row by ``ingested_at`` or a sum of counts, so the final result is the same for any
+arrival order and batch split, and no state is kept between micro-batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.exprs import utc_hour_start
-from orderlens.operators.holidays import public_holidays
+from orderlens.operators.current import current_orders, current_shipments
+from orderlens.operators.holidays import holiday_orders_by_month
 from orderlens.params import DEFAULT_PARAMS, ReportParams
 from orderlens.session import new_work_dir
 from orderlens.sources.tables import read_table
 from orderlens.streaming.update_log import UpdateLog, run_until_caught_up, table_stream
 
 
-def stream_latest_rows(stream: DataFrame, key: str) -> DataFrame:
-    """Per key, the row with the greatest ``ingested_at`` seen so far (all columns).
+def summed(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """One row per ``keys`` with the sums of all other columns."""
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
 
-    An older row arriving after a newer one leaves the state unchanged.
-    """
-    row = F.struct(*[F.col(c) for c in stream.columns])
-    return stream.groupBy(key).agg(F.max_by(row, "ingested_at").alias("_row")).select("_row.*")
 
+def order_landings(orders: DataFrame) -> DataFrame:
+    """Each order row as a count of one for its order and its UTC hour of landing."""
+    return orders.select(utc_hour_start("ingested_at").alias("window_start"), "order_id", F.lit(1).cast("bigint").alias("rows"))
 
-def stream_holiday_month_per_order(stream: DataFrame, dates: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Per order, the holiday month of its latest version (null when not on a holiday).
 
-    The calendar is static and bounded, so it is broadcast into the stream. A correction
-    that moves an order's date replaces the order's month, moving its count.
-    """
-    holidays = public_holidays(dates, start, end).select(
-        F.col("calendar_dt").alias("_holiday_dt"), F.col("month_of_the_year_num").alias("month")
-    ).dropDuplicates(["_holiday_dt"])
-    tagged = stream.select("order_id", "order_date", "ingested_at").join(
-        F.broadcast(holidays), F.col("order_date") == F.col("_holiday_dt"), "left"
-    )
-    return tagged.groupBy("order_id").agg(F.max_by("month", "ingested_at").alias("month"))
+def star_counts(reviews: DataFrame) -> DataFrame:
+    """Each review as counts of one or zero: ratings at each star, other values and nulls."""
+    r = F.col("review")
+    kinds = {f"stars_{k}": r == k for k in range(1, 6)}
+    kinds |= {"other_ratings": ~r.between(1, 5), "null_ratings": r.isNull()}
+    return reviews.select("product_id", *[F.when(kind, 1).otherwise(0).cast("bigint").alias(name) for name, kind in kinds.items()])
 
 
-def stream_order_rows_per_hour(stream: DataFrame) -> DataFrame:
-    """Rows landed per (UTC hour of ``ingested_at``, order)."""
-    return stream.groupBy(utc_hour_start("ingested_at").alias("window_start"), "order_id").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
+merge_order_landings = partial(summed, keys=("window_start", "order_id"))
+merge_star_counts = partial(summed, keys=("product_id",))
 
 
-def stream_star_counts(stream: DataFrame) -> DataFrame:
-    """Per product, running counts of ratings at each star, other values and nulls."""
-    r = F.col("review")
-    return stream.groupBy("product_id").agg(
-        *[F.count_if(r == k).alias(f"stars_{k}") for k in range(1, 6)],
-        F.count_if(r.isNotNull() & ~r.between(1, 5)).alias("other_ratings"),
-        F.count_if(r.isNull()).alias("null_ratings"),
-    )
-
-
-def _work(spark: SparkSession, work_dir: str | None, purpose: str) -> tuple[UpdateLog, str]:
+def _keep_current(stream: DataFrame, merge, work_dir: str | None, purpose: str) -> DataFrame:
+    """Stream what is available into a log and return its merged rows."""
+    spark = stream.sparkSession
     work = work_dir or new_work_dir(spark, purpose)
-    return UpdateLog(f"{work}/log"), f"{work}/checkpoint"
+    log = UpdateLog(f"{work}/log", merge)
+    run_until_caught_up(stream, log, f"{work}/checkpoint")
+    return log.current(spark, stream.schema)
 
 
 def run_stream_order_upserts(
     spark: SparkSession, root: str, params: ReportParams | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Stream the orders feed into one current row per order."""
-    log, checkpoint = _work(spark, work_dir, "stream-order-upserts")
-    stream = table_stream(spark, root, "customer_orders")
-    run_until_caught_up(stream_latest_rows(stream, "order_id"), log, checkpoint)
-    return log.current(spark, "order_id", stream.schema)
+    return _keep_current(table_stream(spark, root, "customer_orders"), current_orders, work_dir, "stream-order-upserts")
 
 
 def run_stream_shipment_upserts(
     spark: SparkSession, root: str, params: ReportParams | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Stream shipment updates into one current row per shipment."""
-    log, checkpoint = _work(spark, work_dir, "stream-shipment-upserts")
     stream = table_stream(spark, root, "shipment_deliveries")
-    run_until_caught_up(stream_latest_rows(stream, "shipment_id"), log, checkpoint)
-    return log.current(spark, "shipment_id", stream.schema)
-
-
-def read_holiday_orders_by_month(spark: SparkSession, log: UpdateLog) -> DataFrame:
-    """Holiday orders per month from the per-order holiday months in ``log``."""
-    per_order = log.current(spark, "order_id")
-    return (
-        per_order.where(F.col("month").isNotNull())
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("orders"))
-    )
+    return _keep_current(stream, current_shipments, work_dir, "stream-shipment-upserts")
 
 
 def run_stream_holiday_orders_by_month(
     spark: SparkSession, root: str, params: ReportParams | None = None, work_dir: str | None = None
 ) -> DataFrame:
-    """Keep holiday orders per month current as the orders feed streams in."""
+    """Keep holiday orders per month current as the orders feed streams in.
+
+    The log holds the latest date of each order, so a correction moves the order to its new month.
+    """
     p = params or DEFAULT_PARAMS
-    log, checkpoint = _work(spark, work_dir, "stream-holiday-orders")
-    stream = table_stream(spark, root, "customer_orders")
-    dates = read_table(spark, root, "dim_dates")
-    run_until_caught_up(stream_holiday_month_per_order(stream, dates, p.window_start, p.window_end), log, checkpoint)
-    return read_holiday_orders_by_month(spark, log)
+    stream = table_stream(spark, root, "customer_orders").select("order_id", "order_date", "ingested_at")
+    orders = _keep_current(stream, current_orders, work_dir, "stream-holiday-orders")
+    return holiday_orders_by_month(orders, read_table(spark, root, "dim_dates"), p.window_start, p.window_end)
 
 
 def run_stream_order_arrivals_by_hour(
     spark: SparkSession, root: str, params: ReportParams | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Order rows and distinct orders landed per UTC hour, as the feed streams in."""
-    log, checkpoint = _work(spark, work_dir, "stream-order-arrivals")
-    stream = table_stream(spark, root, "customer_orders")
-    run_until_caught_up(stream_order_rows_per_hour(stream), log, checkpoint)
-    per_order_hour = log.current(spark, ["window_start", "order_id"])
+    stream = order_landings(table_stream(spark, root, "customer_orders"))
+    per_order_hour = _keep_current(stream, merge_order_landings, work_dir, "stream-order-arrivals")
     return per_order_hour.groupBy("window_start").agg(
         F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("distinct_orders")
     )
@@ -130,7 +97,5 @@ def run_stream_review_star_counts(
     spark: SparkSession, root: str, params: ReportParams | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Per-product star counts kept current as reviews stream in."""
-    log, checkpoint = _work(spark, work_dir, "stream-review-stars")
-    stream = table_stream(spark, root, "product_reviews")
-    run_until_caught_up(stream_star_counts(stream), log, checkpoint)
-    return log.current(spark, "product_id")
+    stream = star_counts(table_stream(spark, root, "product_reviews"))
+    return _keep_current(stream, merge_star_counts, work_dir, "stream-review-stars")

@@ -1,47 +1,52 @@
-"""Exactly-once output for streaming aggregations kept in update mode.
-
-A streaming aggregation keyed by a natural key (order, shipment, product...) holds the
-current value of every key in Spark's checkpointed state store and, in ``update`` mode,
-emits only the keys a micro-batch changed. ``UpdateLog`` is the ``foreachBatch`` sink for
-those changes: each micro-batch is written to its own ``epoch=<id>`` folder with
-overwrite, so a micro-batch replayed after a failure rewrites the same folder instead of
-adding to it. Reading the log takes, per key, the row of the greatest epoch, which is the
-key's current value.
-
-Restarting a query from its checkpoint resumes from the last committed offsets and state;
-together with the idempotent sink this neither loses nor double-applies a row.
-
-A long-running log is compacted by writing the current value of every key as of an epoch
-``E`` beside the log (``<log>__compacted/upto=E``); readers start from the newest
-committed compaction and apply only the epochs after it. Nothing is deleted.
+"""Exactly-once output for streams that keep one row per key up to date.
+
+A stream needs no state store here. ``UpdateLog`` is its ``foreachBatch`` sink: each micro-batch is merged to one row per key
+by itself and written to its own ``epoch=<id>`` folder with overwrite, so a micro-batch replayed after a failure rewrites the
+same folder instead of adding to it. Reading the log merges the rows of all epochs in the same way. The merge must give the
+same result for any order and split of its rows, such as the latest row or a sum.
+
+Restarting a query from its checkpoint resumes from the last committed offsets; together with the idempotent sink this
+neither loses nor double-applies a row.
+
+Every ``compact_every`` micro-batches, the merged rows of all earlier epochs are written beside the log
+(``<log>__compacted/upto=E``); readers start from the newest committed compaction and apply only the epochs after it.
+Nothing is deleted.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from orderlens.operators.current import latest_per_key
 from orderlens.sources.tables import table_path
 
 EPOCH = "epoch"
 
 
 class UpdateLog:
-    """A folder of per-epoch change files written by one streaming query."""
+    """A folder of per-epoch rows written by one streaming query.
+
+    ``merge`` turns rows of the stream into one row per key with the same columns.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, merge: Callable[[DataFrame], DataFrame], compact_every: int = 100):
         self.path = path.rstrip("/")
+        self.merge = merge
+        self.compact_every = compact_every
 
     def write_batch(self, batch: DataFrame, epoch_id: int) -> None:
-        """``foreachBatch`` sink: replace the folder of this epoch with the batch's changes."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch_id}")
+        """``foreachBatch`` sink: replace the folder of this epoch with the batch's merged rows."""
+        if epoch_id and epoch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, epoch_id - 1)  # these epochs are committed and won't be replayed
+        self.merge(batch).write.mode("overwrite").parquet(f"{self.path}/{EPOCH}={epoch_id}")
 
     def changes(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
-        """Every change row with its ``epoch``; empty (with ``schema``) before any batch."""
+        """Every written row with its ``epoch``; empty (with ``schema``) before any batch."""
         try:
             return spark.read.parquet(self.path)
         except AnalysisException:
@@ -68,22 +73,25 @@ class UpdateLog:
         ]
         return max(done) if done else None
 
-    def current(self, spark: SparkSession, key: str | list[str], schema: T.StructType | None = None) -> DataFrame:
-        """The latest value of every key."""
+    def current(self, spark: SparkSession, schema: T.StructType | None = None, upto: int | None = None) -> DataFrame:
+        """The merged row of every key, as of epoch ``upto`` if given."""
         changes = self.changes(spark, schema)
-        upto = self.latest_compaction(spark)
         if upto is not None:
-            base = spark.read.parquet(f"{self.compacted_path}/upto={upto}")
-            changes = base.unionByName(changes.where(changes[EPOCH] > upto))
-        return latest_per_key(changes, key, order_col=EPOCH).drop(EPOCH)
-
-    def compact(self, spark: SparkSession, key: str | list[str]) -> int | None:
-        """Write the current value of every key as of the newest epoch; returns that epoch."""
-        upto = self.changes(spark).agg(F.max(EPOCH)).first()[0]
-        if upto is None or upto == self.latest_compaction(spark):
-            return upto
-        current = self.current(spark, key).withColumn(EPOCH, F.lit(upto).cast("int"))
-        current.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto}")
+            changes = changes.where(changes[EPOCH] <= upto)
+        compacted = self.latest_compaction(spark)
+        if compacted is None:
+            return self.merge(changes.drop(EPOCH))
+        base = spark.read.parquet(f"{self.compacted_path}/upto={compacted}")
+        return self.merge(base.unionByName(changes.where(changes[EPOCH] > compacted).drop(EPOCH)))
+
+    def compact(self, spark: SparkSession, upto: int | None = None) -> int | None:
+        """Write the merged rows as of epoch ``upto``, the newest by default; returns the newest compacted epoch."""
+        if upto is None:
+            upto = self.changes(spark).agg(F.max(EPOCH)).first()[0]
+        compacted = self.latest_compaction(spark)
+        if upto is None or (compacted is not None and compacted >= upto):
+            return compacted
+        self.current(spark, upto=upto).write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto}")
         return upto
 
 
@@ -111,21 +119,17 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 
 def start_update_stream(
-    aggregated: DataFrame, log: UpdateLog, checkpoint: str, available_now: bool = True
+    stream: DataFrame, log: UpdateLog, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Start an update-mode streaming aggregation writing to ``log``."""
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(log.write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
+    """Start writing ``stream`` to ``log``."""
+    writer = stream.writeStream.foreachBatch(log.write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_until_caught_up(aggregated: DataFrame, log: UpdateLog, checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, log: UpdateLog, checkpoint: str) -> None:
     """Process everything available now, then stop; a later run resumes from ``checkpoint``."""
-    query = start_update_stream(aggregated, log, checkpoint, available_now=True)
+    query = start_update_stream(stream, log, checkpoint, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -14,7 +14,7 @@ from orderlens.operators.products import review_star_counts
 from orderlens.params import DEFAULT_PARAMS
 from orderlens.sources.tables import read_table
 from orderlens.streaming import feeds
-from orderlens.streaming.update_log import UpdateLog, feed_stream, run_until_caught_up
+from orderlens.streaming.update_log import UpdateLog, feed_stream, run_until_caught_up, start_update_stream
 from tests.conftest import assert_same_rows
 
 
@@ -39,19 +39,19 @@ def _stream_pieces(spark, paths, schema, landing, build, log, checkpoint):
 def test_order_upserts_survive_restarts_and_disorder(spark, data_dir, tmp_path):
     orders = read_table(spark, f"{data_dir}/odd", "customer_orders")
     pieces = _land_in_pieces(orders, str(tmp_path / "pieces"), 4)
-    log = UpdateLog(str(tmp_path / "log"))
+    log = UpdateLog(str(tmp_path / "log"), current_orders)
     _stream_pieces(
         spark, pieces, orders.schema, str(tmp_path / "landing"),
-        lambda s: feeds.stream_latest_rows(s, "order_id"), log, str(tmp_path / "cp"),
+        lambda s: s, log, str(tmp_path / "cp"),
     )
-    assert_same_rows(log.current(spark, "order_id"), current_orders(orders).collect())
+    assert_same_rows(log.current(spark), current_orders(orders).collect())
 
 
 def test_replayed_batch_is_not_applied_twice(spark, data_dir, tmp_path):
     ships = read_table(spark, f"{data_dir}/odd", "shipment_deliveries")
     landing = str(tmp_path / "landing")
     ships.repartition(3).write.parquet(landing)
-    log = UpdateLog(str(tmp_path / "log"))
+    log = UpdateLog(str(tmp_path / "log"), current_shipments)
     checkpoint = str(tmp_path / "cp")
     failed = {"done": False}
 
@@ -62,16 +62,16 @@ def test_replayed_batch_is_not_applied_twice(spark, data_dir, tmp_path):
             failed["done"] = True
             raise RuntimeError("stopped after writing, before commit")
 
-    stream = feeds.stream_latest_rows(feed_stream(spark, landing, ships.schema, 1), "shipment_id")
+    stream = feed_stream(spark, landing, ships.schema, 1)
     query = (
-        stream.writeStream.outputMode("update").foreachBatch(failing_sink)
+        stream.writeStream.foreachBatch(failing_sink)
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     with pytest.raises(StreamingQueryException):
         query.awaitTermination()
     assert failed["done"]
     run_until_caught_up(stream, log, checkpoint)
-    assert_same_rows(log.current(spark, "shipment_id"), current_shipments(ships).collect())
+    assert_same_rows(log.current(spark), current_shipments(ships).collect())
 
 
 def test_holiday_counts_follow_corrections(spark, data_dir, tmp_path):
@@ -79,26 +79,26 @@ def test_holiday_counts_follow_corrections(spark, data_dir, tmp_path):
     orders = read_table(spark, root, "customer_orders")
     dates = read_table(spark, root, "dim_dates")
     pieces = _land_in_pieces(orders, str(tmp_path / "pieces"), 3)
-    log = UpdateLog(str(tmp_path / "log"))
+    log = UpdateLog(str(tmp_path / "log"), current_orders)
     p = DEFAULT_PARAMS
     _stream_pieces(
         spark, pieces, orders.schema, str(tmp_path / "landing"),
-        lambda s: feeds.stream_holiday_month_per_order(s, dates, p.window_start, p.window_end),
-        log, str(tmp_path / "cp"),
+        lambda s: s.select("order_id", "order_date", "ingested_at"), log, str(tmp_path / "cp"),
     )
     expected = holiday_orders_by_month(current_orders(orders), dates, p.window_start, p.window_end)
-    assert_same_rows(feeds.read_holiday_orders_by_month(spark, log), expected.collect())
+    found = holiday_orders_by_month(log.current(spark), dates, p.window_start, p.window_end)
+    assert_same_rows(found, expected.collect())
 
 
 def test_star_counts_count_identical_rows_across_batches(spark, data_dir, tmp_path):
     reviews = read_table(spark, f"{data_dir}/odd", "product_reviews")
     doubled = reviews.unionByName(reviews)
     pieces = _land_in_pieces(doubled, str(tmp_path / "pieces"), 3)
-    log = UpdateLog(str(tmp_path / "log"))
+    log = UpdateLog(str(tmp_path / "log"), feeds.merge_star_counts)
     _stream_pieces(
-        spark, pieces, reviews.schema, str(tmp_path / "landing"), feeds.stream_star_counts, log, str(tmp_path / "cp")
+        spark, pieces, reviews.schema, str(tmp_path / "landing"), feeds.star_counts, log, str(tmp_path / "cp")
     )
-    assert_same_rows(log.current(spark, "product_id"), review_star_counts(doubled).collect())
+    assert_same_rows(log.current(spark), review_star_counts(doubled).collect())
 
 
 def test_job_resumes_from_its_work_folder(spark, data_dir, tmp_path):
@@ -141,13 +141,26 @@ def test_watermarked_daily_counts_do_not_depend_on_batches(spark, data_dir, tmp_
 def test_compacted_log_reads_the_same_current_state(spark, data_dir, tmp_path):
     orders = read_table(spark, f"{data_dir}/odd", "customer_orders")
     pieces = _land_in_pieces(orders, str(tmp_path / "pieces"), 4)
-    log = UpdateLog(str(tmp_path / "log"))
+    log = UpdateLog(str(tmp_path / "log"), current_orders)
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "cp")
-    _stream_pieces(spark, pieces[:2], orders.schema, landing, lambda s: feeds.stream_latest_rows(s, "order_id"), log, checkpoint)
-    first = log.compact(spark, "order_id")
+    _stream_pieces(spark, pieces[:2], orders.schema, landing, lambda s: s, log, checkpoint)
+    first = log.compact(spark)
     assert log.latest_compaction(spark) == first
-    _stream_pieces(spark, pieces[2:], orders.schema, landing, lambda s: feeds.stream_latest_rows(s, "order_id"), log, checkpoint)
-    assert_same_rows(log.current(spark, "order_id"), current_orders(orders).collect())
-    log.compact(spark, "order_id")
+    _stream_pieces(spark, pieces[2:], orders.schema, landing, lambda s: s, log, checkpoint)
+    assert_same_rows(log.current(spark), current_orders(orders).collect())
+    log.compact(spark)
     assert log.latest_compaction(spark) > first
-    assert_same_rows(log.current(spark, "order_id"), current_orders(orders).collect())
+    assert_same_rows(log.current(spark), current_orders(orders).collect())
+
+
+def test_stream_compacts_its_log_and_keeps_no_state(spark, data_dir, tmp_path):
+    orders = read_table(spark, f"{data_dir}/odd", "customer_orders")
+    orders.repartition(6).write.parquet(str(tmp_path / "landing"))
+    log = UpdateLog(str(tmp_path / "log"), feeds.merge_order_landings, compact_every=2)
+    stream = feeds.order_landings(feed_stream(spark, str(tmp_path / "landing"), orders.schema, 1))
+    query = start_update_stream(stream, log, str(tmp_path / "cp"))
+    query.awaitTermination()
+    assert all(not batch["stateOperators"] for batch in query.recentProgress)
+    assert log.latest_compaction(spark) == 3
+    # A reader sees each row once, whether compacted or not.
+    assert_same_rows(log.current(spark), feeds.merge_order_landings(feeds.order_landings(orders)).collect())
