@@ -11,8 +11,8 @@ from orderlens.llm.texts import written
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for all nodes of ``a``-``b`` edges.
 
-    Every node repeatedly takes the least root among its neighbours, and then that root's own root, so long
-    paths halve in each round. Each round is written to the shared folder, which cuts the
+    Every node repeatedly takes the least root among its neighbours and passes it on to its old root, so whole groups
+    move at once; then it takes that root's own root. Each round is written to the shared folder, which cuts the
     lineage and lets the joins split nodes with very many edges. An empty graph gives no rows.
     """
     edges = edges.where("a != b").select("a", "b")
@@ -30,5 +30,6 @@ def components(edges: DataFrame) -> DataFrame:
         lower = written(lower, "lower-roots")
         if lower.where("root != lower").isEmpty():
             return roots
-        parents = lower.select(F.col("node").alias("lower"), F.col("lower").alias("next"))
+        moved = lower.select("node", "lower").unionByName(lower.select(F.col("root").alias("node"), "lower"))
+        parents = written(moved.groupBy(F.col("node").alias("lower")).agg(F.min("lower").alias("next")), "parents")
         roots = written(lower.join(parents, "lower").select("node", F.col("next").alias("root")), "roots")

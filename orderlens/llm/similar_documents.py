@@ -22,6 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ SIMILARITY = 80
 BLOCK_NGRAMS = 500_000
 BLOCK_DOCUMENTS = 1500
 PARSED_BYTES = 2 << 20
+#: Links between sets that a task joins at a time.
+HELD_LINKS = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -161,6 +164,34 @@ def _parse(batches: Iterator[pa.RecordBatch], words: int, similarity: int) -> It
         )
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass documents on; replace links by links to the least set of each group that is connected within the task.
+
+    A large group is connected in most tasks and has the same least set there, so its links become equal ones, about
+    one for each set, where they could be one for every two sets before.
+    """
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def stars() -> pa.RecordBatch:
+        a, b = (np.concatenate(side) for side in zip(*held, strict=True))
+        nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+        least, _ = connected(ends, np.tile(np.arange(len(a)), 2), len(nodes), len(a))
+        led = np.flatnonzero(least != np.arange(len(nodes)))
+        size = pa.array(np.full(len(led), PAIR, np.int32))
+        return pa.RecordBatch.from_arrays([pa.array(nodes[led]), pa.array(nodes[least[led]]), size], ["node", "other", "size"])
+
+    for batch in batches:
+        is_document = pc.greater_equal(batch.column(2), 0)
+        yield pa.RecordBatch.from_arrays(batch.filter(is_document).columns, ["node", "other", "size"])
+        links = batch.filter(pc.invert(is_document))
+        held.append((links.column(0).to_numpy(), links.column(1).to_numpy()))
+        if sum(len(a) for a, _ in held) >= HELD_LINKS:
+            yield stars()
+            held.clear()
+    if held:
+        yield stars()
+
+
 def _block_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     """The n-gram set of each document, once for each block that it belongs to."""
     names = ["block", "side", "node", "copies", "grams"]
@@ -294,7 +325,8 @@ def similar_documents(
     rows = texts.select("doc", "data").mapInArrow(partial(_parse, words=words, similarity=similarity), ROWS)
     first = F.first("node").over(Window.partitionBy("part").orderBy("node"))
     rows = rows.withColumn("other", F.when(F.col("size") == PART, first).otherwise(F.col("other")))
-    rows = written(rows.where("size >= 0 or node != other").drop("part"), "ngram-sets")
+    rows = rows.where("size >= 0 or node != other").select("node", "other", "size")
+    rows = written(rows.mapInArrow(_stars, "node long, other long, size int"), "ngram-sets")
     documents = rows.where("size >= 0").select("node", F.col("other").alias("doc"), "size")
     groups = components(rows.where("size < 0").select(F.col("node").alias("a"), F.col("other").alias("b")))
 

@@ -11,8 +11,8 @@ from array import array
 import pytest
 from tokenizers import Tokenizer
 
-from orderlens.llm import bpe, chat_format, host_quality, language_id, nearest_vectors, packing, page_content
-from orderlens.llm import personal_data, repeated_text, similar_documents
+from orderlens.llm import bpe, chat_format, components, host_quality, language_id, nearest_vectors, packing, page_content
+from orderlens.llm import personal_data, repeated_text, similar_documents, texts
 
 SCHEMA = "doc_id long, text string, lang string, source string, doc string, runs int"
 ENGLISH = "the of and to in that it was for on with as his they be at one have this from".split()
@@ -188,3 +188,13 @@ def test_digest_columns(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     (row,) = repeated_text.run_remove_repeats(spark, str(tmp_path)).collect()
     assert tuple(row) == (1, 11, 0, 0, hashlib.sha256(b"Hello world").hexdigest())
+
+
+def test_long_chains_join_in_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(components, "written", lambda df, name: rounds.append(name) or texts.written(df, name))
+    names = random.Random(5).sample(range(10_000), 600)
+    edges = [(a, b) for chain in (names[:400], names[400:]) for a, b in zip(chain, chain[1:], strict=False)] + [(-1, -1)]
+    found = {tuple(r) for r in components.components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {(n, min(chain)) for chain in (names[:400], names[400:]) for n in chain}
+    assert rounds.count("lower-roots") <= 8
