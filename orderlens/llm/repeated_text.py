@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.texts import read_table, slices, written
+from orderlens.llm.texts import numbered, read_table, shares_keys, slices, written
 
 LENGTH = 100
 TRIGGER = 24
@@ -261,9 +261,13 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     document. Strings are judged on the input and never cross documents. Columns: ``key``, ``n_bytes``,
     ``removed`` (maximal runs as ``first`` and ``end`` byte) and ``kept`` (the remaining bytes).
 
-    A null text is empty; a null key comes before all others. Rows that share a key are compared like one
-    document: where they agree, neither is the earlier one. An empty table gives no rows.
+    A null text is empty; a null key comes before all others. Rows that share a key are documents of their own, one
+    of which is the earlier. An empty table gives no rows.
     """
+    if shares_keys(df, key):
+        rows = numbered(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "key")
+        found = rows.select("row", "key").join(remove_repeats(rows, "row"), "row")
+        return found.select(F.col("key").alias(key), "n_bytes", "removed", "kept")
     least = -(1 << 63)
     texts = df.select(
         F.coalesce(F.col(key).cast("long"), F.lit(least)).alias("doc"),

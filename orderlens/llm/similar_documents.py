@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
 from orderlens.llm.repeated_text import RollingHash, _mixed, _signed
-from orderlens.llm.texts import read_table, slices, written
+from orderlens.llm.texts import numbered, read_table, shares_keys, slices, written
 
 WORDS = 5
 SIMILARITY = 80
@@ -317,6 +317,13 @@ def similar_documents(
     case of A to Z. A null text or one without words has no n-grams and no links. Rows with equal texts link, also when
     they share their whole-number key; a null key comes before all others. No rows give no rows.
     """
+    if shares_keys(df, key):
+        rows = numbered(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "key")
+        found = similar_documents(rows, words, similarity, "row")
+        first = rows.select(F.col("row").alias("component_id"), F.col("key").alias("first_key"))
+        return rows.select("row", "key").join(found, "row").join(first, "component_id").select(
+            F.col("key").alias(key), "n_shingles", F.col("first_key").alias("component_id"), "n_links"
+        )
     least = -(1 << 63)
     texts = df.select(
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"),

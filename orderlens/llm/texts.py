@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.session import new_work_dir
 
@@ -25,6 +26,23 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shares_keys(df: DataFrame, key: str) -> bool:
+    """Whether several rows have the same whole-number ``key``; null is a key like any other."""
+    keys = df.select(F.coalesce(F.col(key).cast("long"), F.lit(-(1 << 63))).alias("key"))
+    return not keys.groupBy("key").count().where("count > 1").isEmpty()
+
+
+def numbered(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Add ``row``, a number that no two rows share and that grows with the whole-number ``key``, nulls first.
+
+    Rows that share a key are ordered by a hash of their text. The table is written, so that its numbers stay
+    the same however often it is read.
+    """
+    order = [F.col(key).cast("long"), F.xxhash64(text)]
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return written(ordered.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the values of one text or binary column stay under ``most`` bytes."""
     for batch in batches:
