@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: from raw documents to packed sequences.
 
 Each stage takes ``(spark, docs, root)`` and returns a DataFrame, which :func:`run` writes to the
-cluster's shared folder before the next stage reads it. All but the last return the columns of ``docs``.
+cluster's shared folder before the next stage reads it. The first adds ``row``, a number of each row's own, since
+several rows may share a ``doc_id`` or have none. The last drops it; all others return the columns of ``docs``.
 """
 
 from __future__ import annotations
@@ -11,33 +12,33 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import language_id, packing, personal_data, repeated_text, similar_documents
 from orderlens.llm.bpe import tokenizer_json
-from orderlens.llm.texts import read_table, written
+from orderlens.llm.texts import numbered, read_table, written
 
 
 def matched(docs: DataFrame, found: DataFrame, how: str = "inner", **values: F.Column) -> DataFrame:
-    """Join ``found`` by ``doc_id`` and replace some columns; ``found`` may have names that ``docs`` has, too."""
-    found = found.dropDuplicates(["doc_id"]).alias("found")
-    joined = docs.alias("docs").join(found, F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")), how)
+    """Join ``found`` by ``row`` and replace some columns; ``found`` may have names that ``docs`` has, too."""
+    joined = docs.alias("docs").join(found.alias("found"), F.col("docs.row") == F.col("found.row"), how)
     return joined.select(*[values.get(c, F.col(f"docs.`{c}`")).alias(c) for c in docs.columns])
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in no language: those without text or letters. ``lang`` becomes the predicted one."""
-    found = written(language_id.identify(docs, language_id.train(docs)), "languages")
+    docs = numbered(docs)
+    found = written(language_id.identify(docs, language_id.train(docs, "row"), "row"), "languages")
     return matched(docs, found.where(F.col("lang_pred") != language_id.UNKNOWN), lang=F.col("found.lang_pred"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first document of each group that shares four fifths of its five-word shingles."""
-    groups = similar_documents.similar_documents(docs)
-    return matched(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    groups = similar_documents.similar_documents(docs, key="row")
+    return matched(docs, groups.where(F.col("row") == F.col("component_id")).select("row"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents of which nothing is left."""
     # A cut can fall inside a character; what is left of it goes, too.
     text = F.regexp_replace(F.call_function("make_valid_utf8", F.col("kept").cast("string")), "\ufffd", "")
-    cut = repeated_text.remove_repeats(docs).where(F.size("removed") > 0).select("doc_id", text.alias("text"))
+    cut = repeated_text.remove_repeats(docs, "row").where(F.size("removed") > 0).select("row", text.alias("text"))
     text = F.coalesce("found.text", "docs.text")
     left = matched(docs, cut, "left", text=text, n_chars=F.length(text).cast("long"))
     return left.where(F.length(F.trim("text")) > 0)
@@ -46,15 +47,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "text")
-    redacted = personal_data.redact(personal_data.find_personal_data(rows, personal_data.train(docs)))
+    redacted = personal_data.redact(personal_data.find_personal_data(rows, personal_data.train(docs, "row")))
     values = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return redacted.select(*[values.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The place of every document's tokens in sequences of 4096."""
-    pieces = written(packing.token_pieces(docs, tokenizer_json()), "token-pieces")
-    return packing.pack(pieces, ["doc_id", "piece"])
+    named = docs.select(F.struct("row", "doc_id").alias("document"), "text")
+    pieces = written(packing.token_pieces(named, tokenizer_json(), key="document"), "token-pieces")
+    return packing.pack(pieces.select("document.*", *pieces.columns[1:]), ["row", "piece"]).drop("row")
 
 
 STAGES = [
