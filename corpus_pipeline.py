@@ -22,9 +22,15 @@ def matched(docs: DataFrame, found: DataFrame, how: str = "inner", **values: F.C
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language: those without text or letters. ``lang`` becomes the predicted one."""
+    """Drop documents in no language: those without text or letters. ``lang`` becomes the predicted one.
+
+    If no document has a usable ``lang`` to learn from, it stays as it is.
+    """
     docs = numbered(docs)
-    found = written(language_id.identify(docs, language_id.train(docs, "row"), "row"), "languages")
+    model = language_id.train(docs, "row")
+    if not model.families:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = written(language_id.identify(docs, model, "row"), "languages")
     return matched(docs, found.where(F.col("lang_pred") != language_id.UNKNOWN), lang=F.col("found.lang_pred"))
 
 

@@ -23,3 +23,9 @@ def test_rows_that_share_a_key_keep_their_texts(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.text.split()[0]) for r in left) == [
         (0, "alpha0"), (0, "beta0"), (5, "delta0"), (5, "epsilon0"), (5, "gamma0"),
     ]
+
+
+def test_documents_stay_without_a_known_language(spark, tmp_path):
+    rows = [(1, "some words here", None), (2, "日本語", "und"), (3, "12 34", None), (4, None, None)]
+    left = _prepared(spark, tmp_path, rows)
+    assert sorted((r.doc_id, r.text, r.lang) for r in left) == [(1, "some words here", None), (2, "日本語", "und")]
