@@ -22,7 +22,9 @@ UNKNOWN = "und"
 #: Hashed letter sequences, and labelled documents per language that training takes at most (on average).
 FEATURES = 1 << 13
 SAMPLE_PER_LANGUAGE = 400
-MAX_LANGUAGES = 100
+#: Documents of all languages together; with many languages each has fewer, but not under the least.
+SAMPLE = 12_000
+LEAST_PER_LANGUAGE = 25
 STEPS = 120
 PENALTY = 1e-4
 
@@ -63,18 +65,21 @@ def letter_frequencies(text: str) -> np.ndarray | None:
     return np.sqrt(counts / counts.sum(), dtype=np.float32)
 
 
-def fit_machine(x: np.ndarray, positive: np.ndarray) -> np.ndarray:
-    """Weights (the last is the bias) of a linear machine with squared hinge loss, classes weighed alike."""
-    x = np.hstack((x, np.ones((len(x), 1), dtype=np.float32)))
+def fit_machines(x: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """One linear machine with squared hinge loss, classes weighed alike, for each column of ``positive``.
+
+    The last column of ``x`` is 1, so the last of a machine's weights is its bias. Machines are the rows of the result.
+    """
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
-    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
-    w = ahead = np.zeros(x.shape[1], dtype=np.float32)
+    n = positive.sum(axis=0)
+    share = np.where(positive, 0.5 / np.maximum(1, n), 0.5 / np.maximum(1, len(x) - n)).astype(np.float32)
+    w = ahead = np.zeros((x.shape[1], positive.shape[1]), dtype=np.float32)
     for step in range(STEPS):  # accelerated gradient; rows of x have length sqrt(2)
         slack = np.maximum(0, 1 - y * (x @ ahead))
         new = ahead - 0.25 * (PENALTY * ahead - 2 * x.T @ (share * y * slack))
         ahead = new + step / (step + 3) * (new - w)
         w = new
-    return w
+    return np.ascontiguousarray(w.T)
 
 
 @dataclass
@@ -87,20 +92,21 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, x: np.ndarray, languages: np.ndarray) -> LanguageModel:
+        """Learn from frequencies, followed by a column of ones, and the language of each row."""
         model = cls()
         for language in sorted(set(languages.tolist())):
             model.families.setdefault(FAMILY_OF.get(language, language), []).append(language)
         of = np.array([FAMILY_OF.get(language, language) for language in languages.tolist()])
         names = list(model.families)
         if len(names) == 2:  # one machine separates both
-            weights = fit_machine(x, of == names[0])
+            (weights,) = fit_machines(x, (of == names[0])[:, None])
             model.family_weights = {names[0]: weights, names[1]: -weights}
         elif len(names) > 2:
-            model.family_weights = {f: fit_machine(x, of == f) for f in names}
+            model.family_weights = dict(zip(names, fit_machines(x, of[:, None] == np.array(names)), strict=True))
         for members in model.families.values():
             for a, b in combinations(members, 2):
                 rows = (languages == a) | (languages == b)
-                model.pair_weights[a, b] = fit_machine(x[rows], languages[rows] == a)
+                (model.pair_weights[a, b],) = fit_machines(x[rows], (languages[rows] == a)[:, None])
         return model
 
     def predict(self, x: np.ndarray) -> tuple[str, float]:
@@ -127,16 +133,16 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
-    """Fit a model to about ``SAMPLE_PER_LANGUAGE`` documents of each labelled language.
+    """Fit a model to about ``SAMPLE_PER_LANGUAGE`` documents of every labelled language, or fewer if there are many.
 
-    Which documents are taken depends on a hash of their key. Rows without text, letters or
-    label are left out; of more than ``MAX_LANGUAGES`` labels the most frequent are learned.
+    Which documents are taken depends on a hash of their key. Rows without text, letters or label are left out.
     """
-    labelled = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull() & (F.col(language) != UNKNOWN))
-    counts = labelled.groupBy(language).count().orderBy(F.desc("count"), language).limit(MAX_LANGUAGES).collect()
+    labelled = labelled.where(F.col(text).rlike(r"\p{L}") & F.col(language).isNotNull() & (F.col(language) != UNKNOWN))
+    counts = labelled.groupBy(language).count().collect()
     if not counts:
         return LanguageModel()
-    share = F.create_map(*[F.lit(v) for r in counts for v in (r[0], SAMPLE_PER_LANGUAGE / r[1])])
+    wanted = min(SAMPLE_PER_LANGUAGE, max(LEAST_PER_LANGUAGE, SAMPLE // len(counts)))
+    share = F.create_map(*[F.lit(v) for r in counts for v in (r[0], wanted / r[1])])
     part = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
     sample = labelled.where(F.try_element_at(share, F.col(language)) > part)
 
@@ -147,7 +153,9 @@ def train(labelled: DataFrame, key: str = "doc_id", text: str = "text", language
     found = map_texts(sample, language, text, "language string, frequencies binary", rows).collect()
     if not found:
         return LanguageModel()
-    x = np.stack([np.frombuffer(r["frequencies"], dtype=np.float16) for r in found]).astype(np.float32)
+    x = np.ones((len(found), FEATURES + 1), dtype=np.float32)
+    for row, r in zip(x, found, strict=True):
+        row[:-1] = np.frombuffer(r["frequencies"], dtype=np.float16)
     return LanguageModel.fit(x, np.array([r["language"] for r in found]))
 
 
