@@ -12,6 +12,7 @@ The potentials are counts over all labelled pages, which are those that mark the
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -28,6 +29,10 @@ BLOCK_TAGS = (
     "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 )
 HIDDEN_TAGS = ("button", "head", "iframe", "noscript", "script", "select", "style", "svg", "template", "textarea", "title")
+#: Hidden elements that hide nothing behind the next block if they are never closed.
+BROKEN_OFF_TAGS = ("button", "svg")
+#: Elements that hold the page as a whole; text directly in them is a paragraph of its own.
+PAGE_TAGS = ("body", "html")
 NODES = {*CONTENT_TAGS, *BOILERPLATE_TAGS, *BLOCK_TAGS}
 
 #: Parts of class and id names that sites give to what surrounds their content.
@@ -59,24 +64,44 @@ class PageTree(HTMLParser):
         self.blocks: list[tuple[int, str]] = []
         self.open, self.hidden, self.link = [0], [], 0
         self.run: list[str] = []
+        self.linked = 0
+        self.html, self.lines = html, [0]
         self.feed(html)
         self.close()
         self.end_block()
 
     def end_block(self) -> None:
         if self.run:
+            at = self.open[-1]
             if text := " ".join("".join(self.run).split()):
-                self.blocks.append((self.open[-1], text))
-                self.nodes[self.open[-1]].size += len(text)
-            self.run = []
+                if self.nodes[at].tag in PAGE_TAGS:
+                    self.nodes.append(Node("p", at, ""))
+                    at = len(self.nodes) - 1
+                self.blocks.append((at, text))
+                self.nodes[at].size += len(text)
+            self.nodes[at].links += self.linked
+            self.run, self.linked = [], 0
+
+    def ends_at_block(self, tag: str) -> bool:
+        """Whether the hidden ``tag`` ends at the block that starts here, since it is a head or never closed."""
+        if tag not in BROKEN_OFF_TAGS:
+            return tag == "head"
+        if len(self.lines) == 1:
+            self.lines += [m.end() for m in re.finditer("\n", self.html)]
+        line, column = self.getpos()
+        found = re.compile(rf"<(/?){tag}\b", re.IGNORECASE).search(self.html, self.lines[line - 1] + column)
+        return not (found and found[1])  # one that starts before the last is closed leaves the last open
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in HIDDEN_TAGS:
             self.hidden.append(tag)
-        elif self.hidden and self.hidden[-1] != "head":
             return
-        elif tag in NODES:
-            self.hidden.clear()  # a head that is never closed ends at the first block
+        if tag in NODES:
+            while self.hidden and self.ends_at_block(self.hidden[-1]):
+                self.hidden.pop()
+        if self.hidden and self.hidden[-1] != "head":
+            return
+        if tag in NODES:
             self.end_block()
             top = self.nodes[self.open[-1]].tag
             if top == "p" or (tag == top and tag in ("li", "td", "tr", "dt", "dd")):
@@ -107,7 +132,7 @@ class PageTree(HTMLParser):
         if not self.hidden:
             self.run.append(data)
             if self.link:
-                self.nodes[self.open[-1]].links += len(data)
+                self.linked += len(data)
 
     def node_features(self) -> list[tuple[str, ...]]:
         found = []
