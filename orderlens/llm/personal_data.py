@@ -41,8 +41,7 @@ KINDS = [*BASE_PATTERNS, *PROPOSAL_PATTERNS]
 CUE = r"(?i)(?:passw(?:or)?d|pwd|token|secret|api.?key|iban|tel|phone|mobile)[\x20:='\x22]*$"
 KEY_PREFIX = r"^(?:AKIA|ASIA|ghp_|sk-|xox)"
 
-#: Documents that the trees learn from, on average, and the precision that thresholds aim at.
-SAMPLE_DOCUMENTS = 20_000
+#: Trees, how far each goes, and the precision that thresholds aim at.
 TREES = 24
 LEARNING_RATE = 0.4
 PRECISION = 0.9
@@ -224,13 +223,12 @@ def calibrate(model: SpanModel, rows: list[dict]) -> None:
 
 
 def train(df: DataFrame, key: str = "doc_id", text: str = "text") -> SpanModel:
-    """Fit trees and thresholds to the proposals in about ``SAMPLE_DOCUMENTS`` documents.
+    """Fit trees to the proposals in one half of the documents, and thresholds to those in the other.
 
+    All documents count, since keys may be rare. Of a kind that is never personal in one half, both halves serve there.
     Features have few values, so the counts per combination that reach the driver are few, too.
     """
-    share = SAMPLE_DOCUMENTS / max(1, df.count())
-    part = F.pmod(F.xxhash64(F.col(key), F.lit("proposals")), F.lit(1 << 20)) / (1 << 20)
-    spans = with_spans(df.select(key, text).where((part < share) & F.col(text).rlike("[0-9]")), text)
+    spans = with_spans(df.select(key, text).where(F.col(text).rlike("[0-9]")), text)
     cued = lambda p: p["before"].rlike(CUE) | p["value"].rlike(KEY_PREFIX) | p["value"].rlike(CUE[:-1])
     overlaps = lambda p: F.exists("base", lambda b: (b["start"] < p["end"]) & (p["start"] < b["end"]))
     labelled = spans.select(
@@ -246,8 +244,13 @@ def train(df: DataFrame, key: str = "doc_id", text: str = "text") -> SpanModel:
         .agg(F.count("*").alias("n"), F.count_if("personal").alias("positive"))
     )
     rows = [r.asDict() for r in counted.collect()]
-    model = boost([r for r in rows if not r["held"]], list(values))
-    calibrate(model, [r for r in rows if r["held"]])
+
+    def half(held: bool) -> list[dict]:
+        proven = {r["kind"] for r in rows if bool(r["held"]) == held and r["positive"]}
+        return [r for r in rows if bool(r["held"]) == held or r["kind"] not in proven]
+
+    model = boost(half(False), list(values))
+    calibrate(model, half(True))
     return model
 
 
