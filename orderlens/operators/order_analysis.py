@@ -39,7 +39,7 @@ def sales_by_state_and_category(
     Orders are summed per month, customer and product before any join, so a hot customer or product is a few rows. A
     customer whose rows lead to no state or to several has a null state.
     """
-    code = F.replace(F.col("postal_code"), F.lit(" "), F.lit(""))
+    code = F.trim("postal_code")
     places = addresses.select(code.alias("code"), "state").distinct()
     states = (
         customers.select("customer_id", code.alias("code"))
@@ -57,7 +57,7 @@ def sales_by_state_and_category(
     )
     return (
         sums.join(states, "customer_id", "left")
-        .join(products.select("product_id", "category"), "product_id", "left")
+        .join(products.select("product_id", "category").distinct(), "product_id", "left")
         .groupBy("year", "month", "state", "category")
         .agg(
             F.sum("orders").alias("orders"),
@@ -104,11 +104,14 @@ def apply_dropped_lines(rows: DataFrame, lines: DataFrame, key: str) -> DataFram
         rows = rows.withColumn("object_key", F.lit(None).cast("string")).withColumn(
             "line_number", F.lit(None).cast("bigint")
         )
-    both = rows.select(key, *columns, *source).unionByName(lines.select(key, *columns, *source))
-    # A feed row has no object and sorts before all lines.
-    newest = F.struct(F.coalesce("object_key", F.lit("")), F.coalesce("line_number", F.lit(-1)))
-    row = F.struct(*columns, *source)
-    return both.groupBy(key).agg(F.max_by(row, newest).alias("row")).select(key, "row.*")
+    # Lines are few beside the rows, so they alone are reduced; the rows are joined once.
+    newest = lines.groupBy(key).agg(F.max_by(F.struct(*columns, *source), F.struct(*source)).alias("line"))
+    place = F.struct(F.col("line.object_key"), F.col("line.line_number"))
+    # A feed row has no object and is older than all lines.
+    newer = F.col("line").isNotNull() & (F.col("object_key").isNull() | (place > F.struct(*source)))
+    return rows.join(newest, key, "full").select(
+        key, *[F.when(newer, F.col(f"line.{c}")).otherwise(F.col(c)).alias(c) for c in (*columns, *source)]
+    )
 
 
 def apply_dropped_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:

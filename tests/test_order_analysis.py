@@ -35,15 +35,15 @@ def test_fulfilment_counts_and_days(spark):
 def test_sales_by_state_ignore_repeats_and_ambiguous_states(spark):
     orders = _orders(
         spark, (1, 1, D(2022, 1, 1), 5, 2), (2, 1, D(2022, 1, 2), 6, -1), (3, 2, D(2022, 1, 3), 5, 1), (4, None, D(2022, 2, 1), 9, 1),
-        (5, 1, None, 5, 50),
+        (5, 1, None, 5, 50), (6, 3, D(2022, 3, 1), 6, 4),
     )
-    customers = spark.createDataFrame([(1, " 10 "), (1, "10"), (2, "10"), (2, "20")], "customer_id bigint, postal_code string")
+    customers = spark.createDataFrame([(1, " 10 "), (1, "10"), (2, "10"), (2, "20"), (3, "1 0")], "customer_id bigint, postal_code string")
     addresses = spark.createDataFrame([("10", "A"), ("10 ", "A"), ("20", "B")], "postal_code string, state string")
-    products = spark.createDataFrame([(5, "toys"), (6, None)], "product_id bigint, category string")
+    products = spark.createDataFrame([(5, "toys"), (5, "toys"), (6, None)], "product_id bigint, category string")
     found = order_analysis.sales_by_state_and_category(orders, customers, addresses, products).collect()
     assert {tuple(r) for r in found} == {
         (2022, 1, "A", "toys", 1, 2, 2), (2022, 1, "A", None, 1, -1, -1), (2022, 1, None, "toys", 1, 1, 1),
-        (2022, 2, None, None, 1, 1, 1),
+        (2022, 2, None, None, 1, 1, 1), (2022, 3, None, None, 1, 4, 4),
     }
 
 
