@@ -1,7 +1,8 @@
 """Main text of web pages by a graphical model over the page's tree.
 
 Every block element is a node that is content or not. How likely each is depends on the element's own
-features and on its parent: content mostly lies in content. Messages passed up and then down the
+features and on its parent: content mostly lies in content. Lists, tables and the like hold content and menus alike, so
+their tags say nothing by themselves. Messages passed up and then down the
 tree (sum-product) give each node's exact marginal probability, and the text of the
 likely nodes is kept, in page order.
 
@@ -28,6 +29,11 @@ BLOCK_TAGS = (
     "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "ol", "p", "pre", "section", "summary", "table",
     "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 )
+#: Elements that take the meaning of what they stand in.
+NEUTRAL_TAGS = (
+    "address", "blockquote", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "li", "ol",
+    "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
+)
 HIDDEN_TAGS = ("button", "head", "iframe", "noscript", "script", "select", "style", "svg", "template", "textarea", "title")
 #: Hidden elements that hide nothing behind the next block if they are never closed.
 BROKEN_OFF_TAGS = ("button", "svg")
@@ -45,14 +51,42 @@ HINTS = (
 #: Labelled nodes that each hint or tag of known meaning counts for before any page is seen.
 KNOWN_WEIGHT = 50.0
 SMOOTHING = 0.5
+#: Chance that a child differs from its parent at least, so that a menu in a wrapper doesn't refuse the text beside it.
+DIFFERENT = 0.02
 
 
 class Node:
-    __slots__ = ("features", "links", "parent", "size", "tag")
-
-    def __init__(self, tag: str, parent: int, hint: str) -> None:
-        self.tag, self.parent, self.size, self.links = tag, parent, 0, 0
-        self.features = (f"tag={tag}", f"hint={hint}")
+    """A block; ``inside`` names the mark that it stands in: content, surroundings by tag, or by a hint.
+
+    A node that is ``free`` says nothing of its parent, nor that of it: a mark starts here, or the parent is the page.
+    """
+
+    __slots__ = ("free", "hint", "inside", "links", "parent", "size", "tag")
+
+    def __init__(self, tag: str, parent: int, hint: str, inside: str, free: bool) -> None:
+        self.tag, self.parent, self.hint, self.size, self.links = tag, parent, hint, 0, 0
+        self.free = free or bool(hint) or tag in BOILERPLATE_TAGS or tag in CONTENT_TAGS
+        if tag in BOILERPLATE_TAGS:
+            inside = "surroundings"
+        elif hint and inside != "surroundings":
+            inside = "hint"
+        elif tag in CONTENT_TAGS:
+            inside = "content"
+        self.inside = inside
+
+    def features(self, judged: bool) -> list[str]:
+        """All features, or those by which the node is judged.
+
+        An article may list links and a form hold long texts, so marked nodes are not judged by these.
+        """
+        found = [f"inside={self.inside}"] if self.inside else []
+        if self.tag not in NEUTRAL_TAGS:
+            found.append(f"tag={self.tag}")
+        if self.hint:
+            found.append(f"hint={self.hint}")
+        if self.size and not (judged and self.inside in ("content", "surroundings")):
+            found += [f"links={'most' if 2 * self.links > self.size else 'few'}", f"length={min(4, len(str(self.size)))}"]
+        return found
 
 
 class PageTree(HTMLParser):
@@ -60,7 +94,7 @@ class PageTree(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.nodes = [Node("html", -1, "")]
+        self.nodes = [Node("html", -1, "", "", True)]
         self.blocks: list[tuple[int, str]] = []
         self.open, self.hidden, self.link = [0], [], 0
         self.run: list[str] = []
@@ -75,7 +109,7 @@ class PageTree(HTMLParser):
             at = self.open[-1]
             if text := " ".join("".join(self.run).split()):
                 if self.nodes[at].tag in PAGE_TAGS:
-                    self.nodes.append(Node("p", at, ""))
+                    self.nodes.append(Node("p", at, "", self.nodes[at].inside, True))
                     at = len(self.nodes) - 1
                 self.blocks.append((at, text))
                 self.nodes[at].size += len(text)
@@ -107,8 +141,9 @@ class PageTree(HTMLParser):
             if top == "p" or (tag == top and tag in ("li", "td", "tr", "dt", "dd")):
                 self.open.pop()
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-            words = names.replace("-", " ").replace("_", " ").split()
-            self.nodes.append(Node(tag, self.open[-1], next((w for w in words if w in HINTS), "")))
+            words = [] if tag in PAGE_TAGS else names.replace("-", " ").replace("_", " ").split()
+            hint, parent = next((w for w in words if w in HINTS), ""), self.open[-1]
+            self.nodes.append(Node(tag, parent, hint, self.nodes[parent].inside, self.nodes[parent].tag in PAGE_TAGS))
             if tag != "hr":
                 self.open.append(len(self.nodes) - 1)
         elif tag == "a":
@@ -134,24 +169,14 @@ class PageTree(HTMLParser):
             if self.link:
                 self.linked += len(data)
 
-    def node_features(self) -> list[tuple[str, ...]]:
-        found = []
-        for node in self.nodes:
-            linked = "none" if not node.size else "most" if 2 * node.links > node.size else "few"
-            length = min(4, len(str(node.size))) if node.size else 0
-            found.append((*node.features, f"links={linked}", f"length={length}"))
-        return found
-
     def labels(self) -> list[int] | None:
         """Which nodes lie in marked content; None if the page marks none."""
         if not any(n.tag in CONTENT_TAGS for n in self.nodes):
             return None
-        labels: list[int] = []
-        for node in self.nodes:
-            inherited = labels[node.parent] if node.parent >= 0 else 0
-            refused = node.tag in BOILERPLATE_TAGS or node.features[1] != "hint="
-            labels.append(int(not refused and (node.tag in CONTENT_TAGS or inherited)))
-        return labels
+        return [int(node.inside == "content") for node in self.nodes]
+
+
+FREE = [[0.5, 0.5], [0.5, 0.5]]
 
 
 class ContentModel:
@@ -160,6 +185,7 @@ class ContentModel:
     def __init__(self, counts: dict[tuple[str, int], float]) -> None:
         known = {f"tag={tag}": 0 for tag in BOILERPLATE_TAGS} | {f"hint={hint}": 0 for hint in HINTS}
         known |= {f"tag={tag}": 1 for tag in CONTENT_TAGS}
+        known |= {"inside=content": 1, "inside=surroundings": 0, "inside=hint": 0}
         total, kinds = Counter(counts), Counter()
         for (feature, label), n in counts.items():
             kinds[feature.split("=")[0], label] += n
@@ -176,19 +202,20 @@ class ContentModel:
         self.pairs = []
         for parent in (0, 1):
             row = [total[f"parent={parent}", y] + SMOOTHING for y in (0, 1)]
-            self.pairs.append([x / sum(row) for x in row])
+            self.pairs.append([max(DIFFERENT, min(1 - DIFFERENT, x / sum(row))) for x in row])
 
     def marginals(self, tree: PageTree) -> list[float]:
         """Each node's probability of being content, by one pass up and one pass down."""
         nodes, own = tree.nodes, []
-        for found in tree.node_features():
+        for found in (node.features(judged=True) for node in nodes):
             low, high = (sum(self.features.get(f, (0.0, 0.0))[y] for f in found) for y in (0, 1))
             top = max(low, high)
             own.append([math.exp(low - top), math.exp(high - top)])
         below = [list(x) for x in own]  # own potential times the messages of all children
         up: list[list[float]] = [[1.0, 1.0] for _ in nodes]
         for i in range(len(nodes) - 1, 0, -1):
-            message = [sum(self.pairs[p][y] * below[i][y] for y in (0, 1)) for p in (0, 1)]
+            pairs = FREE if nodes[i].free else self.pairs
+            message = [sum(pairs[p][y] * below[i][y] for y in (0, 1)) for p in (0, 1)]
             scale = sum(message)
             up[i] = [m / scale for m in message]
             parent = below[nodes[i].parent]
@@ -199,7 +226,8 @@ class ContentModel:
         for i in range(1, len(nodes)):
             parent = beliefs[nodes[i].parent]
             rest = [parent[p] / up[i][p] if up[i][p] else 0.0 for p in (0, 1)]  # without this child's message
-            belief = [below[i][y] * sum(rest[p] * self.pairs[p][y] for p in (0, 1)) for y in (0, 1)]
+            pairs = FREE if nodes[i].free else self.pairs
+            belief = [below[i][y] * sum(rest[p] * pairs[p][y] for p in (0, 1)) for y in (0, 1)]
             scale = sum(belief) or 1.0
             beliefs.append([b / scale for b in belief])
         return [b[1] for b in beliefs]
@@ -214,9 +242,9 @@ def train(pages: DataFrame, html: str = "html") -> ContentModel:
             tree = PageTree(text)
             if (labels := tree.labels()) is None:
                 continue
-            for node, found, label in zip(tree.nodes, tree.node_features(), labels, strict=True):
-                counts.update((f, label) for f in found)
-                if node.parent >= 0:
+            for node, label in zip(tree.nodes, labels, strict=True):
+                counts.update((f, label) for f in node.features(judged=False))
+                if not node.free:
                     counts[f"parent={labels[node.parent]}", label] += 1
         return [[f for f, _ in counts], [y for _, y in counts], list(counts.values())]
 
