@@ -15,7 +15,6 @@ from __future__ import annotations
 import json
 import os
 import re
-import unicodedata
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
@@ -23,6 +22,7 @@ from functools import lru_cache
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from orderlens.llm.texts import map_texts, read_table
 
@@ -43,16 +43,6 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
-
-    Printable Latin-1 bytes stand for themselves, the others for characters from U+0100 on.
-    """
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b if b in plain else next(others)) for b in range(256)]
-
-
 class WordEncoder:
     """Encodes with a vocabulary of byte-level tokens whose last one in a word carries a suffix."""
 
@@ -66,21 +56,19 @@ class WordEncoder:
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(merges)}
         self.longest = max(map(len, self.vocab))
-        self.letters = str.maketrans(dict(enumerate(byte_letters())))
-        self.pattern = regex.compile(tokenizer["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        library = Tokenizer.from_str(spec)
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len)[::-1])) + ")")
         self.pairs: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
     def chunks(self, text: str) -> list[str]:
-        """The text's runs without white space, normalised; special tokens stand alone."""
+        """The text's runs without white space; special tokens stand alone."""
         if "<" in text and len(parts := self.special_pattern.split(text)) > 1:
             return [c for k, part in enumerate(parts) for c in ([part] if k % 2 else self._plain_chunks(part))]
         return self._plain_chunks(text)
 
     def _plain_chunks(self, text: str) -> list[str]:
-        # Characters are lower-cased one by one, so a final sigma gets no form of its own.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         if _SEPARATORS.search(text):
             return [c for c in _SPACE.split(text) if c]
         return text.split()
@@ -100,8 +88,10 @@ class WordEncoder:
                 self.known[chunk] = b"".join([encoded[w] for w in parts])
 
     def _words(self, chunk: str) -> list[str]:
-        words = [chunk] if chunk.isascii() and chunk.isalpha() else self.pattern.findall(chunk)
-        return [w.encode("utf-8", "replace").decode("latin-1").translate(self.letters) for w in words]
+        """The run's normalised words in the vocabulary's letters, one for each byte."""
+        if chunk.isascii() and chunk.isalpha():
+            return [chunk.lower()]
+        return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(chunk))]
 
     def _walk(self, words: set[str]) -> dict[str, bytes]:
         """The ids of each word, from one depth-first walk of the words' trie.

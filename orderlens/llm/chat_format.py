@@ -29,16 +29,21 @@ def rotate_perspectives(
     a user; null otherwise), ``rendered``, ``loss`` (whether the model learns this turn), and
     ``loss_start`` and ``loss_end``, the code points of ``rendered`` that the loss covers.
 
-    A null text is empty; a null speaker is called ``unknown``. Marks of turns inside a text are
-    broken up so that it cannot end its turn. Turns without a conversation form one of their own each, seen by
+    A null text is empty; a null speaker is called ``unknown``. Marks of turns inside a text or a
+    speaker's name are broken up so that it cannot end its turn, and white space in names becomes one blank. Turns without a conversation form one of their own each, seen by
     their speaker. Repeated turns stay repeated. A conversation of system turns only has no
     participants and gives no rows.
     """
+    def unmarked(said: F.Column) -> F.Column:
+        return F.regexp_replace(said, r"<\|(im_start|im_end)\|>", "<| $1 |>")
+
+    # A name stands in the first line of a turn, which white space of other kinds than blanks could end.
+    named = F.trim(F.regexp_replace(F.col(speaker), r"[\s\p{Z}\p{Cc}]+", " "))
     turns = turns.select(
         F.col(conversation).alias("conversation"),
         F.col(order).alias("order"),
-        F.coalesce(F.nullif(F.trim(F.col(speaker)), F.lit("")), F.lit(UNNAMED)).alias("speaker"),
-        F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1 |>").alias("said"),
+        unmarked(F.coalesce(F.nullif(named, F.lit("")), F.lit(UNNAMED))).alias("speaker"),
+        unmarked(F.coalesce(F.col(text), F.lit(""))).alias("said"),
     )
     is_system = F.lower("speaker") == SYSTEM
     # Written first, so that the join below sees two plain inputs and can split a conversation that holds many turns.

@@ -8,8 +8,8 @@ does not grow with the corpus:
    "cover all pieces with the fewest configurations" is solved by multiplicative weights: each
    step prices a class by how little of it is covered and finds the configuration of the
    highest price by knapsack dynamic programming.
-2. Rounding down gives whole copies of each configuration. They are filled with exact lengths,
-   and what the rounding leaves is filled by best fit, again for many equal sequences at once.
+2. Rounding down gives whole copies of each configuration. They are filled with exact lengths, and
+   those that get nearly full are kept. What is left is filled by best fit, again for many equal sequences at once.
 3. Each piece gets its place from its rank among the pieces of its length.
 """
 
@@ -38,6 +38,8 @@ END_OF_DOCUMENT = 1
 CLASSES = 256
 STEPS = 600
 LEARNING_RATE = 0.5
+#: A planned sequence may leave this fraction of its room empty.
+SPARE = 1024
 
 #: White-space-free chunks whose ids a Python worker keeps.
 KEPT_CHUNKS = 1_200_000
@@ -154,22 +156,16 @@ def fractional_cover(counts: np.ndarray, sizes: np.ndarray, room: int, steps: in
 
 
 def sequence_patterns(histogram: dict[int, int], room: int = SEQUENCE_TOKENS) -> list[tuple[int, list[int]]]:
-    """``(copies, lengths)`` of sequences that hold exactly the pieces of the histogram.
-
-    With few pieces, rounding can cost more than the program gains; best fit alone is taken if it needs fewer.
-    """
-    plans = [fill(histogram, room, planned) for planned in (True, False)]
-    return min(plans, key=lambda patterns: sum(copies for copies, _ in patterns))
-
-
-def fill(histogram: dict[int, int], room: int, planned: bool) -> list[tuple[int, list[int]]]:
-    """Patterns from the rounded linear program if ``planned``, and from best fit for the rest."""
+    """``(copies, lengths)`` of sequences that hold exactly the pieces of the histogram."""
     left = Counter({size: n for size, n in histogram.items() if n > 0})
     patterns = [(left.pop(room), [room])] if left.get(room) else []
     lengths = sorted(left)
 
-    def place(wanted: list[tuple[int, int]], copies: int) -> int:
-        """Fill up to ``copies`` equal sequences, first from ranges of lengths, then by best fit."""
+    def place(wanted: list[tuple[int, int]], copies: int, spare: int) -> int:
+        """Fill up to ``copies`` equal sequences, first from ranges of lengths, then by best fit.
+
+        None are filled if more than ``spare`` of their room stayed empty.
+        """
         chosen, space = Counter(), room
 
         def longest(low: int, high: int) -> int | None:
@@ -187,6 +183,8 @@ def fill(histogram: dict[int, int], room: int, planned: bool) -> list[tuple[int,
         while size := longest(0, space):
             chosen[size] += 1
             space -= size
+        if space > spare:
+            return 0
         copies = min(copies, *(left[size] // n for size, n in chosen.items()))
         for size, n in chosen.items():
             left[size] -= n * copies
@@ -196,7 +194,7 @@ def fill(histogram: dict[int, int], room: int, planned: bool) -> list[tuple[int,
         patterns.append((copies, sorted(chosen.elements(), reverse=True)))
         return copies
 
-    if planned and len(lengths) > 1:
+    if len(lengths) > 1:
         unit = -(-room // CLASSES)
         classes = Counter()
         for size, n in left.items():
@@ -206,10 +204,10 @@ def fill(histogram: dict[int, int], room: int, planned: bool) -> list[tuple[int,
         for found, times in sorted(uses.items(), key=lambda x: -x[1]):
             wanted = [((sizes[i] - 1) * unit, sizes[i] * unit) for i, n in found for _ in range(n)][::-1]
             rest = int(times)
-            while rest > 0 and lengths:
-                rest -= place(wanted, rest)
+            while rest > 0 and lengths and (copies := place(wanted, rest, room // SPARE)):
+                rest -= copies
     while lengths:
-        place([], histogram[lengths[-1]])
+        place([], histogram[lengths[-1]], room)
     return patterns
 
 

@@ -34,7 +34,7 @@ BASE_PATTERNS = {
 PROPOSAL_PATTERNS = {
     "number": r"(?<![0-9A-Za-z.])(?:\+[0-9]{1,3}[\x20.-]?)?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9A-Za-z])",
     "account": r"(?<![0-9A-Za-z.])[0-9]{12,19}+(?![0-9A-Za-z])",
-    "key": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}+",
+    "key": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+",
 }
 KINDS = [*BASE_PATTERNS, *PROPOSAL_PATTERNS]
 
@@ -175,7 +175,7 @@ class SpanModel:
         return total >= least
 
 
-def best_split(rows: list[dict], names: list[str], leaf_only: bool = True) -> tuple | None:
+def best_split(rows: list[dict], names: list[str]) -> tuple | None:
     """The split of the largest gain for logistic loss; rows carry gradient ``g`` and curvature ``h``."""
     total_g, total_h = sum(r["g"] for r in rows), sum(r["h"] for r in rows)
     best = None
@@ -257,11 +257,14 @@ def train(df: DataFrame, key: str = "doc_id", text: str = "text") -> SpanModel:
 def find_personal_data(df: DataFrame, model: SpanModel | None = None, text: str = "text") -> DataFrame:
     """Add ``base`` and ``found`` (all spans, sorted) to every row; without a model both are equal.
 
-    Columns of ``df`` stay; it must not have columns named like the new ones. A null or empty text has no spans.
+    Columns of ``df`` stay, but for those named like the new ones. A null or empty text has no spans.
     """
-    df = with_spans(df, text)
+    kept = [c for c in df.columns if c not in ("base", "found")]
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(text).alias("text"))
     added = F.filter("proposed", model.accepts) if model and model.trees else F.array().cast(SPANS)
-    return df.withColumn("found", F.array_sort(F.concat("base", added))).drop("proposed")
+    return with_spans(rows).select(
+        *[F.col(f"row.`{c}`").alias(c) for c in kept], "base", F.array_sort(F.concat("base", added)).alias("found")
+    )
 
 
 def redact(df: DataFrame, text: str = "text") -> DataFrame:
