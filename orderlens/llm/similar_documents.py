@@ -4,9 +4,8 @@ The join is a product of the sparse document by n-gram matrix with its transpose
 entries above a bound are wanted. Most of it is never computed:
 
 1. Documents with equal n-gram sets are one row of the matrix.
-2. Two sets of sizes a and b reach similarity t only if they differ in at most (a + b)(1 - t)/(1 + t)
-   n-grams. If the n-grams are dealt to more parts than that, some part is equal in both. Rows that
-   share no part can't be similar; the connected groups of those that do are the blocks.
+2. A set can only be similar to another if others have most of its n-grams. Among the sets left, similar ones
+   share at least one of their rarest n-grams. The connected groups of sets that do are the blocks.
 3. In each block, overlap counts are accumulated by dense products: first over n-grams folded
    into few columns, which can only overstate them and discards most pairs by the bound that their sizes
    give, then exactly for what is left.
@@ -19,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,11 @@ SIMILARITY = 80
 BLOCK_NGRAMS = 500_000
 BLOCK_DOCUMENTS = 1500
 PARSED_BYTES = 2 << 20
-#: Links between sets that a task joins at a time.
-HELD_LINKS = 1 << 20
+#: N-grams with a hash below this, half of all, tell whether a set can have similar ones at all.
+TOLD = np.uint64(1 << 63)
+#: Marks n-grams among the sizes of sets; and n-grams that a task adds up at a time.
+GRAM = -1
+HELD_GRAMS = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -83,38 +86,6 @@ def size_classes(similarity: int, largest: int) -> np.ndarray:
     return np.array(lows, np.int64)
 
 
-def shared_parts(
-    doc: np.ndarray, grams: np.ndarray, sizes: np.ndarray, similarity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Document number and hash of the parts of which similar sets have at least one in common.
-
-    Each set is dealt for its own size class and for the next, so neighbours meet in the upper one's.
-    """
-    lows = size_classes(similarity, int(sizes.max(initial=1)))
-    owners, hashes = [], []
-    for up in (0, 1):
-        kind = np.searchsorted(lows, sizes, "right") - 1 + up
-        high = np.append(lows, lows[-1] * 100 // similarity + 1)[kind + 1] - 1
-        differ = 2 * high * (100 - similarity) // (100 + similarity)
-        # Some parts more, so that equal parts are not all empty.
-        least = lows[np.maximum(kind - 1, 0)]
-        parts = differ + 2 + np.ceil(2 * differ * np.exp(-least / (differ + 1))).astype(np.int64)
-        parts[differ == 0] = 1
-        offset = np.cumsum(parts) - parts
-        content = np.zeros(parts.sum(), np.uint64)
-        part = ((grams >> np.uint64(33)).astype(np.int64) * parts[doc]) >> 31
-        np.add.at(content, offset[doc] + part, _mixed(grams))
-        owner = np.repeat(np.arange(len(sizes)), parts)
-        empty = content == 0
-        empties = np.bincount(owner[empty], minlength=len(sizes))
-        kept = ~empty | (empties >= parts - differ)[owner]
-        number = np.arange(len(owner)) - offset[owner]
-        name = _mixed(content + _mixed((number * 4096 + kind[owner]).astype(np.uint64)))
-        owners.append(owner[kept])
-        hashes.append(name[kept])
-    return np.concatenate(owners), np.concatenate(hashes)
-
-
 def connected(owner: np.ndarray, part: np.ndarray, n_owners: int, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The least owner that each owner, and each part, is connected to; ``owner`` and ``part`` are pairs."""
     leader = np.arange(n_owners)
@@ -129,12 +100,11 @@ def connected(owner: np.ndarray, part: np.ndarray, n_owners: int, n_parts: int)
         leader = lower
 
 
-ROWS = "part long, node long, other long, size int"
-PART, PAIR = -1, -2
+def _parse(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """Each document's set (``node``) and its size, and the n-grams of distinct sets with a size of ``GRAM``.
 
-
-def _parse(batches: Iterator[pa.RecordBatch], words: int, similarity: int) -> Iterator[pa.RecordBatch]:
-    """Each document's set (``node``) and size, the parts of distinct sets, and pairs that share a part in this slice."""
+    Of an n-gram that several sets of the slice have, two sets are enough to tell others so.
+    """
     for piece in slices(batches, 1, PARSED_BYTES):
         keys, texts = piece.column(0).to_numpy(), piece.column(1).to_pylist()
         ends = np.cumsum([len(t) for t in texts])
@@ -142,54 +112,76 @@ def _parse(batches: Iterator[pa.RecordBatch], words: int, similarity: int) -> It
         sizes = np.bincount(doc, minlength=len(keys))
         node = np.zeros(len(keys), np.uint64)
         np.add.at(node, doc, _mixed(grams ^ np.uint64(0x5DEECE66D)))
-        _, distinct = np.unique(node, return_index=True)
-        distinct = distinct[sizes[distinct] > 0]
-        number = np.full(len(keys), -1)
-        number[distinct] = np.arange(len(distinct))
-        chosen = number[doc] >= 0
-        owner, part = shared_parts(number[doc[chosen]], grams[chosen], sizes[distinct], similarity)
-        part, same = np.unique(part, return_inverse=True)
-        # Sets connected in this slice are one row for others: each part names the group's leader only.
-        leader, met = connected(owner, same, len(distinct), len(part))
-        led = np.flatnonzero(leader != np.arange(len(distinct)))
-        pairs = node[distinct[led]], node[distinct[leader[led]]]
-        columns = (
-            np.concatenate((_mixed(keys.view(np.uint64)), part, _mixed(pairs[0] ^ _mixed(pairs[1])))),
-            np.concatenate((node, node[distinct[met]], pairs[0])),
-            np.concatenate((keys.view(np.uint64), np.zeros(len(part), np.uint64), pairs[1])),
-        )
-        size = np.concatenate((sizes, np.full(len(part), PART), np.full(len(led), PAIR)))
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(_signed(c)) for c in columns), pa.array(size.astype(np.int32))], ["part", "node", "other", "size"]
-        )
+        distinct = np.zeros(len(keys), bool)
+        distinct[np.unique(node, return_index=True)[1]] = True
+        told = np.flatnonzero(distinct[doc] & (grams < TOLD))
+        told = told[np.argsort(grams[told], kind="stable")]
+        same = grams[told[1:]] == grams[told[:-1]]
+        told = told[~(np.append(False, same) & np.append(same, False))]
+        columns = np.append(keys.view(np.uint64), grams[told]), np.append(node, node[doc[told]])
+        size = np.append(sizes, np.full(len(told), GRAM)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([*(pa.array(_signed(c)) for c in columns), pa.array(size)], ["key", "node", "size"])
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass documents on; replace links by links to the least set of each group that is connected within the task.
+def _alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass documents on; count for each set the n-grams that no other has, as a negative ``size``.
 
-    A large group is connected in most tasks and has the same least set there, so its links become equal ones, about
-    one for each set, where they could be one for every two sets before.
+    Rows come sorted by key and set.
     """
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    keys, nodes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    held: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
+        columns = pa.array(found), pa.nulls(len(found), pa.int64()), pa.array(-n.astype(np.int32))
+        return pa.RecordBatch.from_arrays(list(columns), ["node", "doc", "size"])
+
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            is_gram = pc.equal(batch.column(2), GRAM)
+            documents = batch.filter(pc.invert(is_gram))
+            yield pa.RecordBatch.from_arrays([documents.column(c) for c in (1, 0, 2)], ["node", "doc", "size"])
+            grams = batch.filter(is_gram)
+            keys, nodes = np.append(keys, grams.column(0).to_numpy()), np.append(nodes, grams.column(1).to_numpy())
+        if len(keys):
+            new = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
+            keys, nodes = keys[new], nodes[new]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            single = first[np.diff(np.append(first, len(keys))) == 1]
+            last = first[-1] if batch is not None else len(keys)  # more sets with the last n-gram may follow
+            held.append(nodes[single[single < last]])
+            keys, nodes = keys[last : last + 2], nodes[last : last + 2]
+        if held and (batch is None or sum(map(len, held)) > HELD_GRAMS):
+            yield counted()
+
+
+def _all_grams(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for piece in slices(batches, 0, PARSED_BYTES):
+        texts = piece.column(0).to_pylist()
+        doc, grams = ngram_sets(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts]), words)
+        node = piece.column(1).to_numpy()[doc]
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(_signed(grams))], ["node", "gram"])
 
-    def stars() -> pa.RecordBatch:
-        a, b = (np.concatenate(side) for side in zip(*held, strict=True))
-        nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
-        least, _ = connected(ends, np.tile(np.arange(len(a)), 2), len(nodes), len(a))
-        led = np.flatnonzero(least != np.arange(len(nodes)))
-        size = pa.array(np.full(len(led), PAIR, np.int32))
-        return pa.RecordBatch.from_arrays([pa.array(nodes[led]), pa.array(nodes[least[led]]), size], ["node", "other", "size"])
 
-    for batch in batches:
-        is_document = pc.greater_equal(batch.column(2), 0)
-        yield pa.RecordBatch.from_arrays(batch.filter(is_document).columns, ["node", "other", "size"])
-        links = batch.filter(pc.invert(is_document))
-        held.append((links.column(0).to_numpy(), links.column(1).to_numpy()))
-        if sum(len(a) for a, _ in held) >= HELD_LINKS:
-            yield stars()
-            held.clear()
-    if held:
-        yield stars()
+def candidate_links(texts: DataFrame, nodes: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Links ``a``-``b`` that connect all sets which may be similar.
+
+    ``nodes`` are sets (``node``, ``doc``, ``size``). Each of two similar sets has at least ``similarity`` percent of its
+    n-grams in common with the other. So if both order theirs in the same way, one of the first few is common. Rare ones
+    come first, because sets that are not similar hardly share these.
+    """
+    grams = texts.join(nodes.select("doc", "node"), "doc").select("data", "node")
+    grams = written(grams.mapInArrow(partial(_all_grams, words=words), "node long, gram long"), "ngrams")
+    # Counts and least sets are aggregated before they are joined, so a frequent n-gram is no large window.
+    often = grams.groupBy("gram").agg(F.count("*").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("n", "gram"))
+    size = F.count("*").over(Window.partitionBy("node"))
+    few = F.floor(size * (100 - similarity) / 100) + 1
+    first = grams.join(often, "gram").withColumns({"rank": rank, "few": few}).where("rank <= few and n > 1")
+    first = written(first.select("node", "gram"), "rare-ngrams")
+    least = first.groupBy("gram").agg(F.min("node").alias("b"))
+    return first.join(least, "gram").select(F.col("node").alias("a"), "b").where("a != b").distinct()
 
 
 def _block_rows(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -329,18 +321,18 @@ def similar_documents(
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"),
         F.coalesce(F.col(key).cast("long"), F.lit(least)).alias("doc"),
     )
-    rows = texts.select("doc", "data").mapInArrow(partial(_parse, words=words, similarity=similarity), ROWS)
-    first = F.first("node").over(Window.partitionBy("part").orderBy("node"))
-    rows = rows.withColumn("other", F.when(F.col("size") == PART, first).otherwise(F.col("other")))
-    rows = rows.where("size >= 0 or node != other").select("node", "other", "size")
-    rows = written(rows.mapInArrow(_stars, "node long, other long, size int"), "ngram-sets")
-    documents = rows.where("size >= 0").select("node", F.col("other").alias("doc"), "size")
-    groups = components(rows.where("size < 0").select(F.col("node").alias("a"), F.col("other").alias("b")))
-
+    rows = texts.select("doc", "data").mapInArrow(partial(_parse, words=words), "key long, node long, size int")
+    rows = rows.repartition("key").sortWithinPartitions("key", "node")
+    rows = written(rows.mapInArrow(_alone, "node long, doc long, size int"), "ngram-sets")
+    documents = rows.where("size >= 0")
     nodes = documents.where("size > 0").groupBy("node").agg(
         F.min("doc").alias("doc"), F.count("*").alias("copies"), F.first("size").alias("size")
     )
     nodes = written(nodes, "distinct-sets")
+    alone = rows.where("size < 0").groupBy("node").agg(F.sum(-F.col("size")).alias("alone"))
+    shared = F.col("size") - F.coalesce("alone", F.lit(0))
+    related = written(nodes.join(alone, "node", "left").where(100 * shared >= similarity * F.col("size")), "related-sets")
+    groups = components(candidate_links(texts, related, words, similarity))
     plan = block_plan(written(nodes.join(groups, "node"), "grouped-sets"), similarity)
     wanted = nodes.join(plan, "node").select("doc", "node", "copies", "blocks")
     links = (

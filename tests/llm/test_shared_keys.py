@@ -30,3 +30,17 @@ def test_similar_rows_are_compared_by_their_own_text(spark):
     assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.n_links) for r in found) == [
         (0, 56, 0, 1), (0, 57, 0, 1), (3, 21, 3, 1), (4, 1, 4, 0), (4, 22, 3, 1),
     ]
+
+
+def test_common_phrases_do_not_join_different_texts_into_one_group(spark, monkeypatch):
+    groups = []
+    plan = similar_documents.block_plan
+    monkeypatch.setattr(similar_documents, "block_plan", lambda nodes, *rest: groups.append(nodes) or plan(nodes, *rest))
+    rows = []
+    for i in range(40):  # every text shares a fifth of its shingles with its neighbours, and has one near copy
+        own = " ".join(f"own{i}x{k}" for k in range(50))
+        parts = [" ".join(f"part{j}x{k}" for k in range(12)) for j in (i, i + 1)]
+        rows += [(2 * i, f"{parts[0]} {own} {parts[1]}"), (2 * i + 1, f"{parts[0]} {own} {parts[1]} end")]
+    found = similar_documents.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 and r.n_links == 1 for r in found)
+    assert groups[0].groupBy("root").count().agg({"count": "max"}).first()[0] == 2
