@@ -4,6 +4,8 @@
     python -m orderlens load --root s3a://bucket/tables --base s3a://bucket/staging [--landing s3a://bucket/orders_data]
     python -m orderlens daily-run --root s3a://bucket/tables --base s3a://bucket/runs [--ingestion-date 2022-11-12]
 
+    python -m orderlens update --root s3a://bucket/tables --base s3a://bucket/kept [--landing s3a://bucket/orders_data]
+
 The same module works under ``spark-submit``; the session comes from the submitting
 configuration (master, shuffle partitions, ``spark.checkpoint.dir``).
 """
@@ -17,12 +19,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.params import ReportParams
-from orderlens.plans import checks, landing, monitoring, order_jobs, reports, runs, snapshots, staging
+from orderlens.plans import checks, customer_jobs, history, incremental, landing, monitoring, order_jobs, reports, runs, snapshots, staging
 from orderlens.session import build_session
 from orderlens.sources.files import list_objects, read_csv_objects
 from orderlens.streaming import feeds, watermark
 
-JOB_MODULES = (reports, checks, landing, monitoring, snapshots, staging, order_jobs, runs, feeds, watermark)
+JOB_MODULES = (reports, checks, landing, monitoring, snapshots, staging, order_jobs, customer_jobs, history, incremental, runs, feeds, watermark)
 
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -72,6 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--base", required=True, help="folder for runs and published reports")
     daily.add_argument("--landing", help="prefix of dropped CSV objects (default: the csv_drops table)")
 
+    update = sub.add_parser("update", help="merge what landed since the last update, report and publish")
+    with_params(update)
+    update.add_argument("--base", required=True, help="folder for the kept tables and published reports")
+    update.add_argument("--landing", help="prefix of dropped CSV objects (default: the csv_drops table)")
+
     objects = sub.add_parser("objects", help="list the dropped CSV objects under a prefix")
     objects.add_argument("--landing", required=True)
     return parser
@@ -96,6 +103,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
     drops = read_csv_objects(spark, args.landing) if args.landing else None
     if args.command == "load":
         result = runs.extract_load(spark, args.root, args.base, drops)
+    elif args.command == "update":
+        result = incremental.daily_update(spark, args.root, args.base, params, drops)
     else:
         result = runs.daily_report(spark, args.root, args.base, params, drops=drops)
     result.show(truncate=False)

@@ -94,6 +94,14 @@ def extract_load_into(spark: SparkSession, root: str, run: str, drops: DataFrame
     return summary
 
 
+def committed_load(spark: SparkSession, base: str) -> dict[str, DataFrame] | None:
+    """The staged tables of the newest committed load under ``base``; None before the first."""
+    run = latest_marked_run(spark, base, "load", COMMITTED)
+    if run is None:
+        return None
+    return {name: spark.read.parquet(f"{run}/staging/{name}") for name in (*FEED_TABLES.values(), *DIMENSION_KEYS)}
+
+
 def run_extract_load_run(spark: SparkSession, root: str, params: ReportParams | None = None) -> DataFrame:
     """Land the feeds and dimensions of ``root`` into a fresh staging folder."""
     return extract_load(spark, root, new_work_dir(spark, "staging"))

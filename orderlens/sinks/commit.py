@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,19 +42,23 @@ def has_marker(spark: SparkSession, run_dir: str, marker: str = COMPLETED) -> bo
     return bool(fs.exists(path))
 
 
-def latest_marked_run(spark: SparkSession, base: str, label: str, marker: str = COMPLETED) -> str | None:
-    """The newest run folder under ``base`` whose marker exists, or None."""
+def marked_runs(spark: SparkSession, base: str, label: str, marker: str = COMPLETED) -> Iterator[str]:
+    """The run folders under ``base`` whose marker exists, newest first."""
     fs, path = _fs(spark, base)
     if not fs.exists(path):
-        return None
+        return
     runs = sorted(
         (s.getPath().toString() for s in fs.listStatus(path) if s.isDirectory()),
         reverse=True,
     )
     for run in runs:
         if run.rsplit("/", 1)[-1].startswith(f"{label}-") and has_marker(spark, run, marker):
-            return run
-    return None
+            yield run
+
+
+def latest_marked_run(spark: SparkSession, base: str, label: str, marker: str = COMPLETED) -> str | None:
+    """The newest run folder under ``base`` whose marker exists, or None."""
+    return next(marked_runs(spark, base, label, marker), None)
 
 
 class Version:

@@ -26,6 +26,7 @@ SOURCE_TABLES = (
     "dim_addresses",
     "dim_products",
     "dim_dates",
+    "report_runs",
 )
 
 

@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from orderlens.__main__ import available_queries, main
+from orderlens.contracts import DIMENSION_KEYS
+from orderlens.plans.runs import published_base
+from orderlens.sinks.commit import marked_runs
+from tests.conftest import SOURCE_TABLES
 from tests.test_files import _land
 
 
@@ -41,3 +47,24 @@ def test_daily_run_command(spark, data_dir, tmp_path):
     assert sorted(r.report_name for r in summary) == ["agg_public_holiday", "agg_shipments", "best_performing_product"]
     assert all(str(r.ingestion_date) == "2022-11-12" for r in summary)
     assert any(p.name.startswith("daily-") for p in (tmp_path / "runs").iterdir())
+
+
+def test_update_keeps_the_last_good_dimensions_and_merges_once(spark, data_dir, tmp_path):
+    root, base = str(tmp_path / "tables"), str(tmp_path / "kept")
+    for name in SOURCE_TABLES:  # a load is only committed if no dimension key repeats
+        rows = spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet")
+        if key := DIMENSION_KEYS.get(name):
+            rows = rows.withColumn(key, F.trim(key).cast(rows.schema[key].dataType)).dropDuplicates([key])
+        rows.write.parquet(f"{root}/{name}.parquet")
+    good, bad = _clean(tmp_path / "good"), _land(tmp_path)
+    log = [main(["update", "--root", root, "--base", base, "--landing", landing], spark).collect() for landing in (bad, good, bad)]
+    assert [len(rows) for rows in log] == [3, 6, 9]
+    later = [r for r in log[2] if r.started > min(x.started for x in log[2])]
+    assert all(r.landed_rows == r.added_rows == r.changed_rows == 0 and r.kept_rows > 0 for r in later)
+    assert len(list(marked_runs(spark, published_base(base), "daily"))) == 2  # none before the first good load
+
+
+def _clean(folder) -> str:
+    (folder / "reviews").mkdir(parents=True)
+    (folder / "reviews" / "reviews-1.csv").write_text("review,product_id\n5,1\n")
+    return str(folder)
