@@ -20,7 +20,7 @@ found by windows over hashes, in which no key has more rows than there are slice
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -254,24 +254,31 @@ def _is_repeat() -> Column:
     )
 
 
-def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _struct(columns: Sequence[str]) -> Column:
+    """The columns as one; a struct needs a field, so no columns are an empty one."""
+    return F.struct(*[F.col(f"`{c}`") for c in columns] or [F.lit(None).cast("boolean").alias("none")])
+
+
+def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", others: Sequence[str] = ()) -> DataFrame:
     """Remove each byte covered by a 100-byte string that also starts earlier in the corpus.
 
     Earlier means in a document of a smaller whole-number ``key``, or before it in the same
     document. Strings are judged on the input and never cross documents. Columns: ``key``, ``n_bytes``,
-    ``removed`` (maximal runs as ``first`` and ``end`` byte) and ``kept`` (the remaining bytes).
+    ``removed`` (maximal runs as ``first`` and ``end`` byte), ``kept`` (the remaining bytes), and ``others``, a struct of
+    the columns named so, which saves a join with the documents.
 
     A null text is empty; a null key comes before all others. Rows that share a key are documents of their own, one
     of which is the earlier. An empty table gives no rows.
     """
     if shares_keys(df, key):
-        rows = numbered(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "key")
-        found = rows.select("row", "key").join(remove_repeats(rows, "row"), "row")
-        return found.select(F.col("key").alias(key), "n_bytes", "removed", "kept")
+        rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"), _struct(others).alias("others"))
+        found = remove_repeats(numbered(rows, "key"), "row", others=["key", "others"])
+        return found.select(F.col("others.key").alias(key), "n_bytes", "removed", "kept", "others.others")
     least = -(1 << 63)
     texts = df.select(
         F.coalesce(F.col(key).cast("long"), F.lit(least)).alias("doc"),
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"),
+        _struct(others).alias("others"),
     )
     run = F.struct("first", "last", "state")
 
@@ -289,14 +296,16 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
     def with_runs(runs: DataFrame) -> DataFrame:
         # All three joins take the same texts by the same key, so Spark shuffles them once.
-        return texts.join(runs.groupBy("doc").agg(F.collect_list(run).alias("runs")), "doc", "left")
+        runs = runs.groupBy("doc").agg(F.collect_list(run).alias("runs"))
+        return texts.join(runs, "doc", "left").select("doc", "data", "runs", "others")
 
-    compared = written(compare(texts.mapInArrow(parse, RUNS)), "phrases")
+    compared = written(compare(texts.select("doc", "data").mapInArrow(parse, RUNS)), "phrases")
     blocks = compare(with_runs(compared).mapInArrow(split_phrases, RUNS))
     strings = with_runs(blocks).mapInArrow(sort_suffixes, RUNS)
     repeats = strings.withColumn("repeated", _is_repeat()).where("repeated")
+    passed = texts.schema["others"].dataType.simpleString()
     found = with_runs(repeats).mapInArrow(
-        _cut, "doc long, n_bytes long, removed array<struct<first:long,end:long>>, kept binary"
+        _cut, f"doc long, n_bytes long, removed array<struct<first:long,end:long>>, kept binary, others {passed}"
     )
     kind = df.schema[key].dataType
     return found.withColumn("doc", F.nullif("doc", F.lit(least)).cast(kind)).withColumnRenamed("doc", key)
@@ -322,8 +331,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept.append(np.frombuffer(data, np.uint8)[~covered[1:]].tobytes())
         yield pa.RecordBatch.from_arrays(
             [part.column(0), pa.array([len(d) for d in part.column(1).to_pylist()], pa.int64()),
-             pa.array(removed, removed_type), pa.array(kept, pa.binary())],
-            names=["doc", "n_bytes", "removed", "kept"],
+             pa.array(removed, removed_type), pa.array(kept, pa.binary()), part.column(3)],
+            names=["doc", "n_bytes", "removed", "kept", "others"],
         )
 
 
