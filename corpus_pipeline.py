@@ -42,12 +42,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Remove passages that an earlier document holds, and documents of which nothing is left."""
+    others = [c for c in docs.columns if c != "text"]
+    found = repeated_text.remove_repeats(docs, "row", others=others)
     # A cut can fall inside a character; what is left of it goes, too.
-    text = F.regexp_replace(F.call_function("make_valid_utf8", F.col("kept").cast("string")), "\ufffd", "")
-    cut = repeated_text.remove_repeats(docs, "row").where(F.size("removed") > 0).select("row", text.alias("text"))
-    text = F.coalesce("found.text", "docs.text")
-    left = matched(docs, cut, "left", text=text, n_chars=F.length(text).cast("long"))
-    return left.where(F.length(F.trim("text")) > 0)
+    kept = F.col("kept").cast("string")
+    valid = F.regexp_replace(F.call_function("make_valid_utf8", kept), "\ufffd", "")
+    found = found.withColumn("text", F.when(F.size("removed") > 0, valid).otherwise(kept)).where(F.length(F.trim("text")) > 0)
+    values = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*[values.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
