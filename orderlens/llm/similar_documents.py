@@ -211,7 +211,7 @@ def similar_pairs(sets: list[np.ndarray], similarity: int) -> np.ndarray:
 
     def product(row: np.ndarray, column: np.ndarray, n: int, columns: int) -> np.ndarray:
         overlap = np.zeros((n, n), np.float32)
-        width = max(64, (8 << 20) // n)
+        width = min(columns, max(64, (8 << 20) // n))
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
         for low in range(0, columns, width):
