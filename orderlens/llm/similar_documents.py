@@ -4,8 +4,8 @@ The join is a product of the sparse document by n-gram matrix with its transpose
 entries above a bound are wanted. Most of it is never computed:
 
 1. Documents with equal n-gram sets are one row of the matrix.
-2. A set can only be similar to another if others have most of its n-grams. Among the sets left, similar ones
-   share at least one of their rarest n-grams. The connected groups of sets that do are the blocks.
+2. Of each set, the n-grams with the least hashes are counted over all sets. Similar sets share at least one of the
+   rarest among these. The connected groups of sets that do are the blocks.
 3. In each block, overlap counts are accumulated by dense products: first over n-grams folded
    into few columns, which can only overstate them and discards most pairs by the bound that their sizes
    give, then exactly for what is left.
@@ -37,11 +37,10 @@ SIMILARITY = 80
 BLOCK_NGRAMS = 500_000
 BLOCK_DOCUMENTS = 1500
 PARSED_BYTES = 2 << 20
-#: N-grams with a hash below this, half of all, tell whether a set can have similar ones at all.
-TOLD = np.uint64(1 << 63)
-#: Marks n-grams among the sizes of sets; and n-grams that a task adds up at a time.
+#: Marks n-grams among the sizes of sets.
 GRAM = -1
-HELD_GRAMS = 1 << 20
+#: N-grams that at least so many sets have count as equally frequent.
+FREQUENT = 10_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -100,10 +99,15 @@ def connected(owner: np.ndarray, part: np.ndarray, n_owners: int, n_parts: int)
         leader = lower
 
 
-def _parse(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Each document's set (``node``) and its size, and the n-grams of distinct sets with a size of ``GRAM``.
+def counted_percent(similarity: int) -> int:
+    """How much of each set is counted over all sets: more than what similar sets may differ by, to choose rare ones."""
+    return min(100, 5 * (100 - similarity) // 2)
 
-    Of an n-gram that several sets of the slice have, two sets are enough to tell others so.
+
+def _parse(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Each document's set (``node``) and its size, and the least n-grams of distinct sets with a size of ``GRAM``.
+
+    These are ``percent`` of the set, rounded down, and one more.
     """
     for piece in slices(batches, 1, PARSED_BYTES):
         keys, texts = piece.column(0).to_numpy(), piece.column(1).to_pylist()
@@ -114,72 +118,61 @@ def _parse(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordB
         np.add.at(node, doc, _mixed(grams ^ np.uint64(0x5DEECE66D)))
         distinct = np.zeros(len(keys), bool)
         distinct[np.unique(node, return_index=True)[1]] = True
-        told = np.flatnonzero(distinct[doc] & (grams < TOLD))
-        told = told[np.argsort(grams[told], kind="stable")]
-        same = grams[told[1:]] == grams[told[:-1]]
-        told = told[~(np.append(False, same) & np.append(same, False))]
-        columns = np.append(keys.view(np.uint64), grams[told]), np.append(node, node[doc[told]])
-        size = np.append(sizes, np.full(len(told), GRAM)).astype(np.int32)
+        grams = grams[np.lexsort((grams, doc))]
+        place = np.arange(len(doc)) - (np.cumsum(sizes) - sizes)[doc]
+        least = distinct[doc] & (place <= sizes[doc] * percent // 100)
+        columns = np.append(keys.view(np.uint64), grams[least]), np.append(node, node[doc[least]])
+        size = np.append(sizes, np.full(np.count_nonzero(least), GRAM)).astype(np.int32)
         yield pa.RecordBatch.from_arrays([*(pa.array(_signed(c)) for c in columns), pa.array(size)], ["key", "node", "size"])
 
 
-def _alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass documents on; count for each set the n-grams that no other has, as a negative ``size``.
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass documents on, and those n-grams that several sets have, with the number of these as a negative ``size``.
 
     Rows come sorted by key and set.
     """
     keys, nodes = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    held: list[np.ndarray] = []
-
-    def counted() -> pa.RecordBatch:
-        found, n = np.unique(np.concatenate(held), return_counts=True)
-        held.clear()
-        columns = pa.array(found), pa.nulls(len(found), pa.int64()), pa.array(-n.astype(np.int32))
-        return pa.RecordBatch.from_arrays(list(columns), ["node", "doc", "size"])
-
+    passed = 0  # sets with the first n-gram held that were passed on before
     for batch in chain(batches, [None]):
         if batch is not None:
             is_gram = pc.equal(batch.column(2), GRAM)
-            documents = batch.filter(pc.invert(is_gram))
-            yield pa.RecordBatch.from_arrays([documents.column(c) for c in (1, 0, 2)], ["node", "doc", "size"])
+            yield batch.filter(pc.invert(is_gram))
             grams = batch.filter(is_gram)
             keys, nodes = np.append(keys, grams.column(0).to_numpy()), np.append(nodes, grams.column(1).to_numpy())
-        if len(keys):
-            new = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
-            keys, nodes = keys[new], nodes[new]
-            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-            single = first[np.diff(np.append(first, len(keys))) == 1]
-            last = first[-1] if batch is not None else len(keys)  # more sets with the last n-gram may follow
-            held.append(nodes[single[single < last]])
-            keys, nodes = keys[last : last + 2], nodes[last : last + 2]
-        if held and (batch is None or sum(map(len, held)) > HELD_GRAMS):
-            yield counted()
-
-
-def _all_grams(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    for piece in slices(batches, 0, PARSED_BYTES):
-        texts = piece.column(0).to_pylist()
-        doc, grams = ngram_sets(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts]), words)
-        node = piece.column(1).to_numpy()[doc]
-        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(_signed(grams))], ["node", "gram"])
-
-
-def candidate_links(texts: DataFrame, nodes: DataFrame, words: int, similarity: int) -> DataFrame:
+        if not len(keys):
+            continue
+        new = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
+        keys, nodes = keys[new], nodes[new]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        lengths = np.diff(np.append(first, len(keys)))
+        counts = lengths.copy()
+        counts[0] += passed
+        # More sets with the last n-gram may follow. If it is frequent already, only its last set waits for them.
+        end = len(keys) if batch is None else len(keys) - 1 if counts[-1] > FREQUENT else first[-1]
+        passed = counts[-1] - 1 if counts[-1] > FREQUENT else 0
+        n = np.repeat(np.minimum(counts, FREQUENT), lengths)[:end]
+        several = n > 1
+        columns = keys[:end][several], nodes[:end][several], -n[several].astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "size"])
+        keys, nodes = keys[end:], nodes[end:]
+
+
+def candidate_links(grams: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
     """Links ``a``-``b`` that connect all sets which may be similar.
 
-    ``nodes`` are sets (``node``, ``doc``, ``size``). Each of two similar sets has at least ``similarity`` percent of its
-    n-grams in common with the other. So if both order theirs in the same way, one of the first few is common. Rare ones
-    come first, because sets that are not similar hardly share these.
+    ``grams`` are the counted n-grams that several sets have (``node``, ``gram``, ``n``), ``nodes`` the sets (``node``,
+    ``size``). Of a set's counted n-grams, a similar set lacks at most 100 - ``similarity`` percent of its size, or has
+    not counted them, and one more by rounding. So if both order theirs in the same way, one of the first few is common.
+    Rare ones come first, because sets that are not similar hardly share these; first of all those that no other set has.
     """
-    grams = texts.join(nodes.select("doc", "node"), "doc").select("data", "node")
-    grams = written(grams.mapInArrow(partial(_all_grams, words=words), "node long, gram long"), "ngrams")
-    # Counts and least sets are aggregated before they are joined, so a frequent n-gram is no large window.
-    often = grams.groupBy("gram").agg(F.count("*").alias("n"))
+    size = F.col("size").cast("long")
+    counted = F.least(size, F.floor(size * counted_percent(similarity) / 100) + 1)
+    few = F.floor(size * (100 - similarity) / 100) + 2
+    alone = counted - F.count("*").over(Window.partitionBy("node"))
     rank = F.row_number().over(Window.partitionBy("node").orderBy("n", "gram"))
-    size = F.count("*").over(Window.partitionBy("node"))
-    few = F.floor(size * (100 - similarity) / 100) + 1
-    first = grams.join(often, "gram").withColumns({"rank": rank, "few": few}).where("rank <= few and n > 1")
-    first = written(first.select("node", "gram"), "rare-ngrams")
+    first = grams.join(nodes.select("node", "size"), "node").withColumns({"rank": alone + rank, "few": few})
+    first = written(first.where("rank <= few").select("node", "gram"), "rare-ngrams")
+    # Least sets are aggregated before they are joined, so a frequent n-gram is no large window.
     least = first.groupBy("gram").agg(F.min("node").alias("b"))
     return first.join(least, "gram").select(F.col("node").alias("a"), "b").where("a != b").distinct()
 
@@ -321,18 +314,17 @@ def similar_documents(
         F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"),
         F.coalesce(F.col(key).cast("long"), F.lit(least)).alias("doc"),
     )
-    rows = texts.select("doc", "data").mapInArrow(partial(_parse, words=words), "key long, node long, size int")
+    parse = partial(_parse, words=words, percent=counted_percent(similarity))
+    rows = texts.select("doc", "data").mapInArrow(parse, "key long, node long, size int")
     rows = rows.repartition("key").sortWithinPartitions("key", "node")
-    rows = written(rows.mapInArrow(_alone, "node long, doc long, size int"), "ngram-sets")
-    documents = rows.where("size >= 0")
+    rows = written(rows.mapInArrow(_shared, rows.schema), "ngram-sets")
+    documents = rows.where("size >= 0").select("node", F.col("key").alias("doc"), "size")
     nodes = documents.where("size > 0").groupBy("node").agg(
         F.min("doc").alias("doc"), F.count("*").alias("copies"), F.first("size").alias("size")
     )
     nodes = written(nodes, "distinct-sets")
-    alone = rows.where("size < 0").groupBy("node").agg(F.sum(-F.col("size")).alias("alone"))
-    shared = F.col("size") - F.coalesce("alone", F.lit(0))
-    related = written(nodes.join(alone, "node", "left").where(100 * shared >= similarity * F.col("size")), "related-sets")
-    groups = components(candidate_links(texts, related, words, similarity))
+    grams = rows.where("size < 0").select("node", F.col("key").alias("gram"), (-F.col("size")).alias("n"))
+    groups = components(candidate_links(grams, nodes, similarity))
     plan = block_plan(written(nodes.join(groups, "node"), "grouped-sets"), similarity)
     wanted = nodes.join(plan, "node").select("doc", "node", "copies", "blocks")
     links = (

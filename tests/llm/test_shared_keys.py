@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from orderlens.llm import repeated_text, similar_documents
 
 SCHEMA = "doc_id long, text string"
@@ -44,3 +46,32 @@ def test_common_phrases_do_not_join_different_texts_into_one_group(spark, monkey
     found = similar_documents.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
     assert all(r.component_id == r.doc_id // 2 * 2 and r.n_links == 1 for r in found)
     assert groups[0].groupBy("root").count().agg({"count": "max"}).first()[0] == 2
+
+
+def test_unrelated_texts_pass_on_no_ngrams_however_many_tasks_count_them(spark, monkeypatch):
+    passed = []
+    write = similar_documents.written
+    monkeypatch.setattr(similar_documents, "written", lambda df, name: passed.append((name, write(df, name))) or passed[-1][1])
+    rows = [(i, " ".join(f"own{i}x{k}" for k in range(100))) for i in range(50)]
+    found = similar_documents.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(r) for r in found) == [(i, 96, i, 0) for i in range(50)]
+    assert dict(passed)["ngram-sets"].count() == len(rows)
+
+
+def test_frequent_ngrams_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(similar_documents, "FREQUENT", 3)
+    rng = random.Random(5)
+    texts = []
+    for size in [*range(5, 45), 90, 200]:  # copies with words cut off, added or changed, about as many as may differ
+        words = [f"w{size}x{k}" for k in range(size)]
+        texts += [words, words[: -size // 9], [*words, *map(str, range(size // 6))], words[1:]]
+        for _ in range(4):
+            changed = list(words)
+            changed[rng.randrange(size)] = "other"
+            texts.append(changed)
+    sets = [{tuple(t[i : i + 3]) for i in range(max(1, len(t) - 2))} for t in texts]
+    links = [sum(100 * len(a & b) >= 80 * len(a | b) for b in sets) - 1 for a in sets]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = similar_documents.similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(5), words=3).collect()
+    assert [r.n_links for r in sorted(found)] == links
+    assert 0 in links and max(links) > 4
