@@ -41,15 +41,22 @@ LEARNING_RATE = 0.5
 #: A planned sequence may leave this fraction of its room empty.
 SPARE = 1024
 
-#: White-space-free chunks whose ids a Python worker keeps.
-KEPT_CHUNKS = 1_200_000
+#: White-space-free chunks whose ids a Python worker keeps: in all, and of those that it met only once.
+KEPT_CHUNKS = 600_000
+KEPT_RARE_CHUNKS = 250_000
+#: Chunks encoded as one text; the library takes more than proportional time for long ones.
+JOINED_CHUNKS = 32
+#: Text bytes tokenised at a time.
+TOKENISED_BYTES = 1 << 20
+#: Stands after each of the chunks that are encoded together.
+MARK = "\x00"
 
 
 class ChunkTokenizer:
     """The tokenizers library, asked once for each distinct run without white space.
 
     The vocabulary's word pattern never matches across white space, so a text's ids are those of its
-    runs in order.
+    runs in order. Its normaliser only lower-cases ASCII, which is far quicker done here.
     """
 
     def __init__(self, spec: str) -> None:
@@ -58,21 +65,61 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # The same model, without normaliser and special tokens.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = self.tokenizer.pre_tokenizer
+        self.word_tokens = self.tokenizer.model.tokenize
+        (self.mark,) = self.plain.encode(MARK).ids
         self.known: dict[str, bytes] = {}
+        self.rare: set[str] = set()
 
     def _library(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
+    def _joined(self, chunks: list[str], ascii: bool) -> list[bytes]:
+        """Each chunk's ids, from one text of all; asked one by one if the mark does not tell them apart."""
+        text = f" {MARK} ".join([*chunks, ""])
+        found = (self.plain if ascii else self.tokenizer).encode_batch_fast(
+            [text.lower() if ascii else text], add_special_tokens=False
+        )
+        ids = found[0].ids
+        if ids.count(self.mark) != len(chunks):
+            return self._library(chunks)
+        parts, start = [], 0
+        for _ in chunks:
+            end = ids.index(self.mark, start)
+            parts.append(array("I", ids[start:end]).tobytes())
+            start = end + 1
+        return parts
+
+    def learn(self, chunks: set[str]) -> None:
+        """Make all ``chunks`` known. Most of a corpus's distinct chunks are rare, and those are forgotten first."""
+        if len(self.rare) > KEPT_RARE_CHUNKS:
+            for chunk in self.rare:
+                del self.known[chunk]
+            self.rare = set()
+        if len(self.known) > KEPT_CHUNKS:
+            self.known, self.rare = {}, set()
+        self.rare -= chunks
+        new = chunks.difference(self.known)
+        self.rare |= new
+        words = [c for c in new if c.isascii() and c.isalpha()]
+        self.known.update((w, array("I", [x.id for x in self.word_tokens(w.lower())]).tobytes()) for w in words)
+        new.difference_update(words)
+        # Special tokens start with "<".
+        simple = [c for c in new if c.isascii() and "<" not in c]
+        for chunks, ascii in ((simple, True), (list(new.difference(simple)), False)):
+            for i in range(0, len(chunks), JOINED_CHUNKS):
+                part = chunks[i : i + JOINED_CHUNKS]
+                self.known.update(zip(part, self._joined(part, ascii), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         # str.split() also splits at four control characters that are not white space here.
         odd = {i for i, t in enumerate(texts) if any(c in t for c in "\x1c\x1d\x1e\x1f")}
         chunked = [[] if i in odd else t.split() for i, t in enumerate(texts)]
-        if len(self.known) > KEPT_CHUNKS:
-            self.known.clear()
-        new = list(set().union(*chunked).difference(self.known))
-        self.known.update(zip(new, self._library(new), strict=True))
+        self.learn(set().union(*chunked))
         ids = [b"".join(map(self.known.__getitem__, chunks)) for chunks in chunked]
         for i in odd:
             ids[i] = self._library([texts[i]])[0]
@@ -107,7 +154,7 @@ def token_pieces(
         return out
 
     kind = df.schema[key].dataType.simpleString()
-    return map_texts(df, key, text, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long", rows)
+    return map_texts(df, key, text, f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long", rows, TOKENISED_BYTES)
 
 
 def best_configuration(prices: np.ndarray, sizes: np.ndarray, most: np.ndarray, room: int) -> Counter:

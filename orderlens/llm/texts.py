@@ -58,9 +58,14 @@ def slices(batches: Iterable[pa.RecordBatch], column: int, most: int = SLICE_BYT
 
 
 def map_texts(
-    df: DataFrame, key: str, text: str, schema: str, rows: Callable[[list, list[str]], Iterable[list]]
+    df: DataFrame,
+    key: str,
+    text: str,
+    schema: str,
+    rows: Callable[[list, list[str]], Iterable[list]],
+    most: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Rows made from ``(keys, texts)`` of bounded slices; a null text is passed as ``""``.
+    """Rows made from ``(keys, texts)`` of slices of ``most`` text bytes; a null text is passed as ``""``.
 
     ``rows`` gets two lists and returns the output columns, in the order of ``schema``.
     """
@@ -70,7 +75,7 @@ def map_texts(
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 1):
+        for part in slices(batches, 1, most):
             columns = rows(part.column(0).to_pylist(), [x or "" for x in part.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow

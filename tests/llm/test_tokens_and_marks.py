@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -34,6 +35,18 @@ def test_pieces_hold_the_library_s_ids(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_a_tokenizer_forgets_rare_words_and_keeps_common_ones():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
+    tokenizer = packing.ChunkTokenizer(bpe.tokenizer_json())
+    words = map("".join, itertools.product("aeinorst", "aeinorst", "aeinorst", "aeinorst", "aeinorst", "aei", "xyzvwq,."))
+    for some in itertools.batched(words, 40_000):
+        text = f"common a\x00b \x00 <|endoftext|> É,x {' '.join(some)}"
+        found = tokenizer.encode([text])[0]
+    assert found == array("I", library.encode(text, add_special_tokens=False).ids).tobytes()
+    kept = [x for x in vars(tokenizer).values() if isinstance(x, dict)]
+    assert "common" not in tokenizer.rare and sum(map(len, kept)) < 600_000
+
+
 def test_the_program_needs_no_more_sequences_than_best_fit():
     rng = random.Random(4)
     for size in (5, 40, 3000):
